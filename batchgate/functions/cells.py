@@ -78,9 +78,10 @@ def over_length(col: str | Column) -> Column:
 
 
 def store_text(col: str | Column) -> Column:
-    """Text as stored: cut to the stored width (only trailing spaces can exceed it)."""
+    """Text as stored: excess made only of trailing spaces is cut; other text is unchanged."""
     c = _c(col)
-    return F.when(F.char_length(c) > MAX_TEXT, F.substring(c, 1, MAX_TEXT)).otherwise(c)
+    cut = (F.char_length(c) > MAX_TEXT) & (F.char_length(F.rtrim(c)) <= MAX_TEXT)
+    return F.when(cut, F.substring(c, 1, MAX_TEXT)).otherwise(c)
 
 
 def plain_key(col: str | Column) -> Column:

@@ -87,12 +87,12 @@ def stored_parent_flags(orders: DataFrame, positions: DataFrame, store: Store) -
     return out.drop("pos")
 
 
-def candidates(v: Validation, positions: DataFrame, store: Store, parents: str) -> Candidates:
+def candidates(v: Validation, positions: DataFrame, store: Store | None, parents: str) -> Candidates:
     users = v.users_valid.select("batch_id", "id", "name", "email")
     products = v.products_valid.select(
         "batch_id", "id", "name", "price", price_to_decimal("price").alias("price_decimal")
     )
-    if parents == SAME_BATCH:
+    if parents == SAME_BATCH or store is None:
         orders = v.orders_valid
     else:
         orders = stored_parent_flags(v.orders_tagged, positions, store).filter(
@@ -261,6 +261,79 @@ def _per_batch(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
 
 
+@dataclass
+class Evaluation:
+    """Decided states of a set of deliveries and what produced them."""
+
+    candidates: Candidates
+    holds: DataFrame
+    stored: DataFrame
+    rules: DataFrame
+    states: DataFrame  # batch_id, pos, state ('L' or 'F')
+
+    def violations(self) -> DataFrame:
+        return violations_at_turn(self.holds, self.stored, self.states, self.rules)
+
+    def log_rows(self, run_id: str) -> DataFrame:
+        c = self.candidates
+        return (
+            self.states.join(_per_batch(c.users, "n_users"), "batch_id", "left")
+            .join(_per_batch(c.products, "n_products"), "batch_id", "left")
+            .join(_per_batch(c.orders, "n_orders"), "batch_id", "left")
+            .select(
+                "batch_id",
+                F.when(F.col("state") == "L", "loaded").otherwise("failed").alias("status"),
+                *[
+                    F.when(F.col("state") == "L", F.coalesce(n, F.lit(0))).otherwise(0).cast("long").alias(n)
+                    for n in ("n_users", "n_products", "n_orders")
+                ],
+                F.lit(run_id).alias("run_id"),
+            )
+        )
+
+    def release(self) -> None:
+        self.holds.unpersist()
+        self.candidates.unpersist()
+
+
+def evaluate(
+    delivered: Delivered,
+    store: Store | None,
+    batches: DataFrame,
+    parents: str = SAME_BATCH,
+    isolated: bool = False,
+) -> Evaluation:
+    """Decide the deliveries in ``batches`` (batch_id, pos) against ``store``.
+
+    With ``isolated`` every delivery is judged alone, as if loaded into empty
+    tables (``store`` may then be None). Otherwise deliveries of the set that
+    clash are settled in arrival order.
+    """
+    v = Validation(_restrict(delivered, batches))
+    c = candidates(v, arrival_positions(delivered.deliveries), store, parents)
+    c.persist()
+    holds = key_counts(c.users, c.products, c.orders, ["batch_id"]).join(batches, "batch_id").persist()
+    if store is None:
+        stored = holds.sparkSession.createDataFrame([], "table_name string, constraint_name string, row_key string, n_stored long")
+    else:
+        stored = stored_keys(store)
+    own = (
+        holds.join(stored, KEY, "left")
+        .filter(F.col("n") + F.coalesce("n_stored", F.lit(0)) >= 2)
+        .select("batch_id")
+    )
+    rules = rule_violations(c.users, c.products, ["batch_id"])
+    failed_alone = own.unionByName(rules.select("batch_id")).distinct().withColumn("bad", F.lit(True))
+    states = batches.join(failed_alone, "batch_id", "left").select(
+        "batch_id", "pos", F.when(F.col("bad"), "F").otherwise("U").alias("state")
+    )
+    if isolated:
+        states = states.select("batch_id", "pos", F.when(F.col("state") == "U", "L").otherwise("F").alias("state"))
+    else:
+        states = settle(holds.select(*KEY, "batch_id", "pos"), states)
+    return Evaluation(c, holds, stored, rules, states)
+
+
 def load_once(
     spark: SparkSession,
     delivered: Delivered,
@@ -268,52 +341,22 @@ def load_once(
     batches: DataFrame,
     parents: str,
     run_id: str,
+    isolated: bool = False,
 ) -> None:
     """Decide, write and commit the deliveries in ``batches`` (batch_id, pos)."""
-    v = Validation(_restrict(delivered, batches))
-    c = candidates(v, arrival_positions(delivered.deliveries), store, parents)
-    c.persist()
+    e = evaluate(delivered, None if isolated else store, batches, parents, isolated)
     try:
-        holds = key_counts(c.users, c.products, c.orders, ["batch_id"]).join(batches, "batch_id").persist()
-        stored = stored_keys(store)
-        own = (
-            holds.join(stored, KEY, "left")
-            .filter(F.col("n") + F.coalesce("n_stored", F.lit(0)) >= 2)
-            .select("batch_id")
-        )
-        rules = rule_violations(c.users, c.products, ["batch_id"])
-        failed_alone = own.unionByName(rules.select("batch_id")).distinct().withColumn("bad", F.lit(True))
-        states = batches.join(failed_alone, "batch_id", "left").select(
-            "batch_id", "pos", F.when(F.col("bad"), "F").otherwise("U").alias("state")
-        )
-        states = settle(holds.select(*KEY, "batch_id", "pos"), states)
-        loaded = states.filter(F.col("state") == "L").select("batch_id")
-
+        c = e.candidates
+        loaded = e.states.filter(F.col("state") == "L").select("batch_id")
         store.write("users", c.users.join(loaded, "batch_id", "left_semi").select(
             "id", store_text("name").alias("name"), store_text("email").alias("email"), "batch_id"))
         store.write("products", c.products.join(loaded, "batch_id", "left_semi").select(
             "id", store_text("name").alias("name"), F.col("price_decimal").alias("price"), "batch_id"))
         store.write("orders", c.orders.join(loaded, "batch_id", "left_semi"))
-        store.write("violations", violations_at_turn(holds, stored, states, rules))
-
-        log = (
-            states.join(_per_batch(c.users, "n_users"), "batch_id", "left")
-            .join(_per_batch(c.products, "n_products"), "batch_id", "left")
-            .join(_per_batch(c.orders, "n_orders"), "batch_id", "left")
-            .select(
-                "batch_id",
-                F.when(F.col("state") == "L", "loaded").otherwise("failed").alias("status"),
-                *[
-                    F.when(F.col("state") == "L", F.coalesce(n, F.lit(0))).otherwise(0).cast("long").alias(n)
-                    for n in ("n_users", "n_products", "n_orders")
-                ],
-                F.lit(run_id).alias("run_id"),
-            )
-        )
-        store.commit(log)
-        holds.unpersist()
+        store.write("violations", e.violations())
+        store.commit(e.log_rows(run_id))
     finally:
-        c.unpersist()
+        e.release()
 
 
 def ready_batches(v: Validation, pending: DataFrame) -> DataFrame:
@@ -352,22 +395,26 @@ def load_deliveries(
     root: str,
     parents: str = SAME_BATCH,
     run_id: str | None = None,
+    isolated: bool = False,
 ) -> DataFrame:
     """Load every delivery not yet in the log; return one status row per delivery.
 
     ``parents`` is ``"same_batch"`` (an order's user and product must be
     valid rows of its own delivery) or ``"stored"`` (they may also be stored
     by an earlier delivery). Deliveries already in the log are skipped, so the
-    call resumes an interrupted load and is a no-op on a finished one.
+    call resumes an interrupted load and is a no-op on a finished one. With
+    ``isolated`` each delivery is judged as its own run into empty tables
+    (the deliveries' keys must then not overlap for the stored tables to
+    stay consistent, as with one delivery per root).
     """
     store = Store(spark, root)
     store.create()
     run_id = run_id or uuid.uuid4().hex
     positions = arrival_positions(delivered.deliveries)
     pending = positions.join(store.log().select("batch_id"), "batch_id", "left_anti").checkpoint()
-    if parents == SAME_BATCH:
+    if parents == SAME_BATCH or isolated:
         if pending.limit(1).count() > 0:
-            load_once(spark, delivered, store, pending, parents, run_id)
+            load_once(spark, delivered, store, pending, parents, run_id, isolated)
     else:
         while pending.limit(1).count() > 0:
             ready = ready_batches(Validation(_restrict(delivered, pending)), pending).checkpoint()

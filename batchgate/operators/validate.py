@@ -30,11 +30,12 @@ from batchgate.tables import ORDERS, PRODUCTS, USERS, FileSpec
 POSITION = ("batch_id", "line_no")
 
 
-def parse_rows(rows: DataFrame, spec: FileSpec) -> DataFrame:
+def parse_rows(rows: DataFrame, spec: FileSpec, keep: tuple[str, ...] = POSITION) -> DataFrame:
     """Typed cells of every delivered line, unparsable cells as null.
 
     Integer cells become int; the products price becomes double; text cells
-    are copied exactly.
+    are copied exactly. ``cells`` keeps the original text cells in file order
+    for the quarantine; plans that do not read it prune it away.
     """
     cols: list[Column] = []
     for cell in spec.cells:
@@ -44,7 +45,7 @@ def parse_rows(rows: DataFrame, spec: FileSpec) -> DataFrame:
             cols.append(parse_price_cell(cell).alias(cell))
         else:
             cols.append(F.col(cell))
-    return rows.select(*cols, *POSITION)
+    return rows.select(*cols, *keep, F.array(*[F.col(c) for c in spec.cells]).alias("cells"))
 
 
 def is_complete(spec: FileSpec) -> Column:
@@ -57,7 +58,7 @@ def is_complete(spec: FileSpec) -> Column:
 
 def complete_rows(rows: DataFrame, spec: FileSpec) -> DataFrame:
     """Lines whose cells all parse, as typed rows; repeats stay repeated."""
-    return parse_rows(rows, spec).filter(is_complete(spec))
+    return parse_rows(rows, spec).filter(is_complete(spec)).drop("cells")
 
 
 def users_complete(user_rows: DataFrame) -> DataFrame:
@@ -111,8 +112,7 @@ def tag_orders(orders_mq: DataFrame, users_valid: DataFrame, products_valid: Dat
         orders_mq.join(users, ["batch_id", "user_id"], "left")
         .join(products, ["batch_id", "product_id"], "left")
         .select(
-            *ORDERS.cells,
-            *POSITION,
+            *orders_mq.columns,
             F.coalesce("has_user", F.lit(False)).alias("has_user"),
             F.coalesce("has_product", F.lit(False)).alias("has_product"),
         )
@@ -144,15 +144,15 @@ class Validation:
 
     @cached_property
     def users_complete(self) -> DataFrame:
-        return self.users_parsed.filter(is_complete(USERS))
+        return self.users_parsed.filter(is_complete(USERS)).drop("cells")
 
     @cached_property
     def products_complete(self) -> DataFrame:
-        return self.products_parsed.filter(is_complete(PRODUCTS))
+        return self.products_parsed.filter(is_complete(PRODUCTS)).drop("cells")
 
     @cached_property
     def orders_complete(self) -> DataFrame:
-        return self.orders_parsed.filter(is_complete(ORDERS))
+        return self.orders_parsed.filter(is_complete(ORDERS)).drop("cells")
 
     @cached_property
     def users_valid(self) -> DataFrame:
@@ -177,7 +177,9 @@ class Validation:
 
     @cached_property
     def orders_tagged(self) -> DataFrame:
-        return tag_orders(self.orders_min_quantity, self.users_valid, self.products_valid)
+        """Complete orders of at least one unit, with parent flags and original cells."""
+        mq = self.orders_parsed.filter(is_complete(ORDERS) & quantity_rule())
+        return tag_orders(mq, self.users_valid, self.products_valid)
 
     def _orders(self, cond: Column) -> DataFrame:
         return self.orders_tagged.filter(cond).select(*ORDERS.cells, *POSITION)
@@ -215,6 +217,7 @@ class Validation:
             .when(~user_rule(), "bad_email")
             .otherwise("valid")
             .alias("verdict"),
+            "cells",
         )
 
     @cached_property
@@ -227,6 +230,7 @@ class Validation:
             .when(~product_rule(), "bad_price")
             .otherwise("valid")
             .alias("verdict"),
+            "cells",
         )
 
     @cached_property
@@ -238,6 +242,7 @@ class Validation:
             F.lit("orders").alias("table_name"),
             *POSITION,
             F.when(~is_complete(ORDERS), "incomplete").otherwise("bad_quantity").alias("verdict"),
+            "cells",
         )
         keyed = self.orders_tagged.select(
             F.lit("orders").alias("table_name"),
@@ -246,10 +251,11 @@ class Validation:
             .when(~F.col("has_product"), "unknown_product")
             .otherwise("valid")
             .alias("verdict"),
+            "cells",
         )
         return early.unionByName(keyed)
 
     @cached_property
     def row_verdicts(self) -> DataFrame:
-        """One row per delivered line of all three files, with its verdict."""
+        """One row per delivered line of all three files, with its verdict and cells."""
         return self.user_verdicts.unionByName(self.product_verdicts).unionByName(self.order_verdicts)
