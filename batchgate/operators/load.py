@@ -27,6 +27,7 @@ re-derives the same states for the deliveries that are not yet in the log.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -39,7 +40,12 @@ from batchgate.operators.validate import Validation
 from batchgate.sources.delivered import Delivered
 from batchgate.tables import VIOLATION_SCHEMA
 
+log = logging.getLogger(__name__)
+
 KEY = ["table_name", "constraint_name", "row_key"]
+# The state table is checkpointed every this many rounds to keep lineage short;
+# in between it is persisted, which costs one job instead of two.
+CHECKPOINT_EVERY = 8
 SAME_BATCH = "same_batch"
 STORED_PARENTS = "stored"
 
@@ -165,28 +171,38 @@ def rule_violations(users: DataFrame, products: DataFrame, by: list[str]) -> Dat
     )
 
 
+def _materialise(df: DataFrame, cut: bool) -> DataFrame:
+    """Persist a small table, or checkpoint it to cut lineage."""
+    if cut:
+        return df.checkpoint(eager=True)
+    out = df.persist()
+    out.count()
+    return out
+
+
 def settle(holds: DataFrame, states: DataFrame) -> DataFrame:
     """Decide undecided deliveries against each other; returns (batch_id, pos, state).
 
     ``holds`` has one row per (delivery, key); ``states`` one row per delivery
     with state 'U' (undecided), 'L' or 'F'. Only keys held by two or more
-    live deliveries are carried into the rounds, and the state table is
-    checkpointed each round so lineage stays short.
+    live deliveries are carried into the rounds. The state table (one row per
+    delivery) is persisted each round and checkpointed every few rounds.
     """
     live = holds.join(states.filter(F.col("state") != "F").select("batch_id"), "batch_id", "left_semi")
     shared = live.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_batches")).filter("n_batches >= 2").select(*KEY)
-    kx = live.join(shared, KEY, "left_semi").select(*KEY, "batch_id", "pos").checkpoint()
+    kx = _materialise(live.join(shared, KEY, "left_semi").select(*KEY, "batch_id", "pos"), cut=True)
     involved = kx.select("batch_id").distinct().withColumn("involved", F.lit(True))
-    st = (
-        states.join(involved, "batch_id", "left")
-        .select(
+    st = _materialise(
+        states.join(involved, "batch_id", "left").select(
             "batch_id",
             "pos",
             F.when((F.col("state") == "U") & F.col("involved").isNull(), "L").otherwise(F.col("state")).alias("state"),
-        )
-        .checkpoint()
+        ),
+        cut=True,
     )
+    rounds = 0
     while st.filter(F.col("state") == "U").limit(1).count() > 0:
+        rounds += 1
         ks = kx.join(st.select("batch_id", "state"), "batch_id")
         per_key = ks.groupBy(*KEY).agg(
             F.min(F.when(F.col("state") == "L", F.col("pos"))).alias("min_l"),
@@ -201,9 +217,9 @@ def settle(holds: DataFrame, states: DataFrame) -> DataFrame:
                 F.min((F.col("min_u") == F.col("pos")).cast("int")).alias("clear"),
             )
         )
-        st = (
-            st.join(per_batch, "batch_id", "left")
-            .select(
+        previous = st
+        st = _materialise(
+            st.join(per_batch, "batch_id", "left").select(
                 "batch_id",
                 "pos",
                 F.when(F.col("state") != "U", F.col("state"))
@@ -211,9 +227,11 @@ def settle(holds: DataFrame, states: DataFrame) -> DataFrame:
                 .when(F.col("clear") == 1, "L")
                 .otherwise("U")
                 .alias("state"),
-            )
-            .checkpoint()
+            ),
+            cut=rounds % CHECKPOINT_EVERY == 0,
         )
+        previous.unpersist()
+    log.info("deliveries settled in %d rounds", rounds)
     return st
 
 
@@ -411,15 +429,15 @@ def load_deliveries(
     store.create()
     run_id = run_id or uuid.uuid4().hex
     positions = arrival_positions(delivered.deliveries)
-    pending = positions.join(store.log().select("batch_id"), "batch_id", "left_anti").checkpoint()
+    pending = _materialise(positions.join(store.log().select("batch_id"), "batch_id", "left_anti"), cut=False)
     if parents == SAME_BATCH or isolated:
         if pending.limit(1).count() > 0:
             load_once(spark, delivered, store, pending, parents, run_id, isolated)
     else:
         while pending.limit(1).count() > 0:
-            ready = ready_batches(Validation(_restrict(delivered, pending)), pending).checkpoint()
+            ready = _materialise(ready_batches(Validation(_restrict(delivered, pending)), pending), cut=True)
             load_once(spark, delivered, store, ready, parents, run_id)
-            pending = pending.join(ready.select("batch_id"), "batch_id", "left_anti").checkpoint()
+            pending = _materialise(pending.join(ready.select("batch_id"), "batch_id", "left_anti"), cut=True)
     return load_statuses(store, delivered.deliveries)
 
 

@@ -32,8 +32,16 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def exists(self) -> bool:
+        """True when the log exists (it is created last)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path("load_log"))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def create(self) -> None:
         """Create missing tables and the log, leaving existing ones alone."""
+        if self.exists():
+            return
         for name in (*TABLES, "violations"):
             self.spark.createDataFrame([], STORED_SCHEMAS[name]).write.mode("ignore").partitionBy(
                 "batch_id"
