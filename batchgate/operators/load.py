@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.functions import over_length, plain_key, price_to_decimal, store_text
+from batchgate.operators.parents import settle_with_parents, split_orders
 from batchgate.operators.store import Store
 from batchgate.operators.validate import Validation
 from batchgate.sources.delivered import Delivered
@@ -43,9 +44,9 @@ from batchgate.tables import VIOLATION_SCHEMA
 log = logging.getLogger(__name__)
 
 KEY = ["table_name", "constraint_name", "row_key"]
-# The state table is checkpointed every this many rounds to keep lineage short;
-# in between it is persisted, which costs one job instead of two.
-CHECKPOINT_EVERY = 8
+# The state table appears several times in each round's plan, so it is
+# checkpointed every round: otherwise the plan would double with each round.
+CHECKPOINT_EVERY = 1
 SAME_BATCH = "same_batch"
 STORED_PARENTS = "stored"
 
@@ -186,7 +187,7 @@ def settle(holds: DataFrame, states: DataFrame) -> DataFrame:
     ``holds`` has one row per (delivery, key); ``states`` one row per delivery
     with state 'U' (undecided), 'L' or 'F'. Only keys held by two or more
     live deliveries are carried into the rounds. The state table (one row per
-    delivery) is persisted each round and checkpointed every few rounds.
+    delivery) is checkpointed each round, which keeps every round's plan small.
     """
     live = holds.join(states.filter(F.col("state") != "F").select("batch_id"), "batch_id", "left_semi")
     shared = live.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_batches")).filter("n_batches >= 2").select(*KEY)
@@ -288,6 +289,7 @@ class Evaluation:
     stored: DataFrame
     rules: DataFrame
     states: DataFrame  # batch_id, pos, state ('L' or 'F')
+    extra: tuple[DataFrame, ...] = ()
 
     def violations(self) -> DataFrame:
         return violations_at_turn(self.holds, self.stored, self.states, self.rules)
@@ -312,6 +314,8 @@ class Evaluation:
     def release(self) -> None:
         self.holds.unpersist()
         self.candidates.unpersist()
+        for df in self.extra:
+            df.unpersist()
 
 
 def evaluate(
@@ -327,6 +331,8 @@ def evaluate(
     tables (``store`` may then be None). Otherwise deliveries of the set that
     clash are settled in arrival order.
     """
+    if parents == STORED_PARENTS and store is not None and not isolated:
+        return _evaluate_stored_parents(delivered, store, batches)
     v = Validation(_restrict(delivered, batches))
     c = candidates(v, arrival_positions(delivered.deliveries), store, parents)
     c.persist()
@@ -352,6 +358,39 @@ def evaluate(
     return Evaluation(c, holds, stored, rules, states)
 
 
+def _evaluate_stored_parents(delivered: Delivered, store: Store, batches: DataFrame) -> Evaluation:
+    """``evaluate`` when orders may name parents stored by earlier deliveries."""
+    v = Validation(_restrict(delivered, batches))
+    users = v.users_valid.select("batch_id", "id", "name", "email").persist()
+    products = v.products_valid.select(
+        "batch_id", "id", "name", "price", price_to_decimal("price").alias("price_decimal")
+    ).persist()
+    flags = stored_parent_flags(v.orders_tagged, arrival_positions(delivered.deliveries), store)
+    cond = split_orders(users, products, batches, flags)
+    fixed_orders = cond.fixed_orders.persist()
+    cond.orders.persist()
+    fixed_holds = key_counts(users, products, fixed_orders, ["batch_id"]).join(batches, "batch_id").persist()
+    stored = stored_keys(store)
+    own = (
+        fixed_holds.join(stored, KEY, "left")
+        .filter(F.col("n") + F.coalesce("n_stored", F.lit(0)) >= 2)
+        .select("batch_id")
+    )
+    rules = rule_violations(users, products, ["batch_id"])
+    failed_alone = own.unionByName(rules.select("batch_id")).distinct().withColumn("bad", F.lit(True))
+    states = batches.join(failed_alone, "batch_id", "left").select(
+        "batch_id", "pos", F.when(F.col("bad"), "F").otherwise("U").alias("state")
+    )
+    stored_ids = store.table("orders").select("id").distinct()
+    states, valid_conditional = settle_with_parents(
+        fixed_holds.select(*KEY, "batch_id", "pos"), states, cond, stored_ids, _materialise
+    )
+    orders = fixed_orders.unionByName(valid_conditional).persist()
+    c = Candidates(users, products, orders)
+    holds = key_counts(users, products, orders, ["batch_id"]).join(batches, "batch_id").persist()
+    return Evaluation(c, holds, stored, rules, states, (fixed_orders, cond.orders, fixed_holds))
+
+
 def load_once(
     spark: SparkSession,
     delivered: Delivered,
@@ -377,36 +416,6 @@ def load_once(
         e.release()
 
 
-def ready_batches(v: Validation, pending: DataFrame) -> DataFrame:
-    """Pending deliveries that no earlier pending delivery can affect.
-
-    A delivery waits while an earlier pending delivery holds one of its keys,
-    or holds a user or product that one of its orders names without a parent
-    in its own delivery. Ready deliveries are independent of each other.
-    """
-    orders = v.orders_tagged
-    holds = key_counts(v.users_valid, v.products_valid, orders, ["batch_id"]).select(*KEY, "batch_id")
-    refs = orders.filter(~F.col("has_user")).select(
-        "batch_id", F.lit("users").alias("table_name"), F.lit("primary_key").alias("constraint_name"),
-        plain_key("user_id").alias("row_key"),
-    ).unionByName(
-        orders.filter(~F.col("has_product")).select(
-            "batch_id", F.lit("products").alias("table_name"), F.lit("primary_key").alias("constraint_name"),
-            plain_key("product_id").alias("row_key"),
-        )
-    )
-    first_holder = holds.join(pending, "batch_id").groupBy(*KEY).agg(F.min("pos").alias("first_pos"))
-    blocked = (
-        holds.unionByName(refs)
-        .join(pending, "batch_id")
-        .join(first_holder, KEY)
-        .filter(F.col("first_pos") < F.col("pos"))
-        .select("batch_id")
-        .distinct()
-    )
-    return pending.join(blocked, "batch_id", "left_anti")
-
-
 def load_deliveries(
     spark: SparkSession,
     delivered: Delivered,
@@ -430,14 +439,8 @@ def load_deliveries(
     run_id = run_id or uuid.uuid4().hex
     positions = arrival_positions(delivered.deliveries)
     pending = _materialise(positions.join(store.log().select("batch_id"), "batch_id", "left_anti"), cut=False)
-    if parents == SAME_BATCH or isolated:
-        if pending.limit(1).count() > 0:
-            load_once(spark, delivered, store, pending, parents, run_id, isolated)
-    else:
-        while pending.limit(1).count() > 0:
-            ready = _materialise(ready_batches(Validation(_restrict(delivered, pending)), pending), cut=True)
-            load_once(spark, delivered, store, ready, parents, run_id)
-            pending = _materialise(pending.join(ready.select("batch_id"), "batch_id", "left_anti"), cut=True)
+    if pending.limit(1).count() > 0:
+        load_once(spark, delivered, store, pending, parents, run_id, isolated)
     return load_statuses(store, delivered.deliveries)
 
 

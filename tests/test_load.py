@@ -40,8 +40,9 @@ def test_load_matches_sequential_model(spark, data_dir, scratch, scale):
     assert_same_bag(violations(store).collect(), viol, "violations")
 
 
-def test_load_with_stored_parents_matches_model(spark, data_dir, scratch):
-    check_against_model(spark, str(data_dir / "odd"), scratch, "stored")
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_load_with_stored_parents_matches_model(spark, data_dir, scratch, scale):
+    check_against_model(spark, str(data_dir / scale), scratch, "stored")
 
 
 def test_second_run_is_a_no_op(spark, data_dir, scratch):
@@ -124,3 +125,42 @@ def test_hand_made_deliveries(spark, scratch):
                           (3, "loaded", 2, 1, 1)])
     rep = violations(Store(spark, scratch)).collect()
     assert_same_bag(rep, [(4, "products", "price_positive", "11", 1), (2, "users", "primary_key", "1", 2)])
+
+
+def test_conditional_orders_hand_made(spark, scratch):
+    """Orders whose parents come from earlier deliveries; values are made up for the test."""
+    from batchgate.sources.delivered import Delivered
+
+    dl = [(1, "2026-01-01 00:00:00"), (2, "2026-01-02 00:00:00"), (3, "2026-01-03 00:00:00"),
+          (4, "2026-01-01 06:00:00"), (5, "2026-01-04 00:00:00")]
+    users = [("1", "Ann", "ann@x.io", 1, 2), ("2", "Ben", "ben@x.io", 2, 2), ("1", "Ann", "ann@y.io", 3, 2),
+             ("7", "x" * 300, "gil@x.io", 4, 2), ("8", "Hal", "hal@x.io", 5, 2)]
+    products = [("10", "Pen", "1.50", 1, 2), ("11", "Ink", "2", 2, 2), ("12", "Pad", "3", 4, 2)]
+    orders = [
+        ("100", "1", "10", "1", 2, 2),   # needs user 1 and product 10 from delivery 1
+        ("100", "2", "11", "1", 2, 3),   # same id, own parents: the pair fails delivery 2 once the first is valid
+        ("200", "7", "12", "1", 5, 2),   # parents only in delivery 4, which fails: invalid
+        ("201", "1", "10", "2", 5, 3),   # parents stored by delivery 1: valid
+        ("202", "8", "11", "1", 5, 4),   # product 11 only in delivery 2, which fails: invalid
+    ]
+    deliveries = spark.createDataFrame(
+        [(b, None, None, t, None, None, None) for b, t in dl],
+        "batch_id long, origin string, sent_at timestamp, received_at string, users_file string, "
+        "products_file string, orders_file string",
+    ).withColumn("received_at", F.to_timestamp("received_at"))
+    d = Delivered(
+        deliveries,
+        spark.createDataFrame(users, "id string, name string, email string, batch_id long, line_no int"),
+        spark.createDataFrame(products, "id string, name string, price string, batch_id long, line_no int"),
+        spark.createDataFrame(orders, "id string, user_id string, product_id string, quantity string, batch_id long, line_no int"),
+    )
+    import datetime as dt
+
+    recs = [dict(batch_id=b, received_at=dt.datetime.fromisoformat(t)) for b, t in dl]
+    cols = {"u": ("id", "name", "email", "batch_id", "line_no"), "p": ("id", "name", "price", "batch_id", "line_no"),
+            "o": ("id", "user_id", "product_id", "quantity", "batch_id", "line_no")}
+    statuses, *_ = model.load(recs, [dict(zip(cols["u"], r)) for r in users], [dict(zip(cols["p"], r)) for r in products],
+                              [dict(zip(cols["o"], r)) for r in orders], known_parents=True)
+    got = load_deliveries(spark, d, scratch, parents="stored").collect()
+    assert_same_bag(got, [(b, *s) for b, s in statuses.items()])
+    assert statuses[2][0] == "failed" and statuses[5] == ("loaded", 1, 0, 1)
