@@ -108,3 +108,8 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Unique-column check of the users table: its only unique column besides the key is email."""
+    return check_unique_email(spark, folder)

@@ -229,3 +229,84 @@ def jdbc_append(
             raise RuntimeError(f"{name}: {sent} rows appended but {stored} found")
         counts.append((name, sent))
     return spark.createDataFrame(counts, "table_name string, n_rows long")
+
+
+def create_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create missing stored tables and leave existing ones alone; (table_name, n_rows) after.
+
+    Run against the store of this folder's load, the tables already exist and
+    keep their rows: creation never empties a table.
+    """
+    store, _ = loaded_store(spark, folder)
+    store.create()
+    return _table_sizes(spark, store)
+
+
+def _table_sizes(spark: SparkSession, store: Store) -> DataFrame:
+    parts = [
+        store.table(name).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+        for name in ("users", "products", "orders")
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def load_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users appended by the load (committed deliveries only)."""
+    return stored_users(spark, folder)
+
+
+def load_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products appended by the load, price in the stored two-decimal form."""
+    return stored_products(spark, folder)
+
+
+def load_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders appended by the load; their users and products were appended with them."""
+    return stored_orders(spark, folder)
+
+
+def load_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome per delivery of the all-or-nothing load (same as load_all_batches)."""
+    return load_all_batches(spark, folder)
+
+
+def loaded_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(table_name, n_rows): rows inserted per table by the load, from the load log."""
+    store, delivered = loaded_store(spark, folder)
+    totals = load_statuses(store, delivered.deliveries).agg(
+        *[F.coalesce(F.sum(f"n_{s.table}"), F.lit(0)).cast("long").alias(s.table) for s in FILES]
+    )
+    return totals.select(
+        F.explode(F.array(*[F.struct(F.lit(s.table).alias("table_name"), F.col(s.table).alias("n_rows")) for s in FILES]))
+        .alias("t")
+    ).select("t.table_name", "t.n_rows")
+
+
+def pipeline_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Create tables, read, validate, load every delivery, publish the views; report per table.
+
+    (table_name, n_lines, n_complete, n_valid, n_invalid, n_loaded) summed over deliveries.
+    """
+    from batchgate.plans.view_jobs import REPORTING_VIEWS, publish_views_from
+
+    delivered = read_delivered(spark, folder)
+    root = fresh_dir(spark, "pipeline")
+    store = Store(spark, root)
+    store.create()
+    statuses = load_deliveries(spark, delivered, root)
+    publish_views_from(spark, store, str(REPORTING_VIEWS))
+    v = Validation(delivered)
+    loaded = statuses.agg(*[F.sum(f"n_{s.table}").alias(s.table) for s in FILES]).select(
+        F.explode(F.array(*[F.struct(F.lit(s.table).alias("table_name"), F.col(s.table).alias("n_loaded")) for s in FILES]))
+        .alias("t")
+    ).select("t.table_name", "t.n_loaded")
+    lines = input_counts(v).groupBy("table_name").agg(F.sum("n_lines").alias("n_lines"), F.sum("n_complete").alias("n_complete"))
+    checks = validation_counts(v).groupBy("table_name").agg(F.sum("n_valid").alias("n_valid"), F.sum("n_invalid").alias("n_invalid"))
+    return (
+        lines.join(checks, "table_name", "full")
+        .join(loaded, "table_name", "full")
+        .select(
+            "table_name",
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_lines", "n_complete", "n_valid", "n_invalid", "n_loaded")],
+        )
+    )

@@ -92,3 +92,12 @@ def conform_types(spark: SparkSession, folder: str) -> DataFrame:
         .filter(F.col("price_decimal").isNotNull())
         .select("id", store_text("name").alias("name"), F.col("price_decimal").alias("price"), "batch_id", "line_no")
     )
+
+
+def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines dropped because a cell does not parse or is missing: (table_name, batch_id, line_no, cells)."""
+    return (
+        validation(spark, folder)
+        .row_verdicts.filter(F.col("verdict") == "incomplete")
+        .select("table_name", "batch_id", "line_no", "cells")
+    )
