@@ -26,6 +26,21 @@ from batchgate.tables import DELIVERIES_SCHEMA
 
 MICROS_PER_HOUR = 3_600_000_000
 
+# Schemas of the side outputs, so they read back even before any row lands.
+SPEND_SCHEMA = (
+    "id int, name string, email string, total_spent decimal(33,2), order_count bigint, avg_spent double, batch_id bigint"
+)
+COUNTS_SCHEMA = "table_name string, n_valid bigint, n_invalid bigint, batch_id bigint"
+HOURS_SCHEMA = "hour_start timestamp, n_lines bigint, n_deliveries bigint, epoch bigint"
+
+
+def read_spend(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SPEND_SCHEMA).parquet(path)
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(COUNTS_SCHEMA).parquet(path)
+
 
 def manifest_stream(spark: SparkSession, manifests: str, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(DELIVERIES_SCHEMA)
@@ -163,6 +178,6 @@ def start_lines_by_sent_hour(
 
 def current_hours(spark: SparkSession, out: str) -> DataFrame:
     """Newest count per hour from the update log written by start_lines_by_sent_hour."""
-    updates = spark.read.parquet(out)
+    updates = spark.read.schema(HOURS_SCHEMA).parquet(out)
     latest = updates.groupBy("hour_start").agg(F.max(F.struct("epoch", "n_lines", "n_deliveries")).alias("w"))
     return latest.select("hour_start", "w.n_lines", "w.n_deliveries")
