@@ -18,17 +18,20 @@ fixpoint over delivery states:
   soon as an earlier holder of one of its keys is loaded, and loads once every
   earlier holder of each of its keys has failed. Each round decides at least
   the earliest undecided delivery, and works on the shared keys only;
-* the rows of all loaded deliveries are written in one job per table, the
-  violations of failed deliveries are recorded, and the log commits them.
+* the rows of all loaded deliveries are appended in one job per table under
+  this attempt's run_id, the violations of failed deliveries are recorded,
+  and the log commits them.
 
 Loaded deliveries never share a key, so restarting after any interruption
-re-derives the same states for the deliveries that are not yet in the log.
+re-derives the same states for the deliveries that are not yet in the log;
+the new attempt writes under a new run_id and nothing is overwritten.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -284,6 +287,7 @@ def _per_batch(df: DataFrame, name: str) -> DataFrame:
 class Evaluation:
     """Decided states of a set of deliveries and what produced them."""
 
+    validation: Validation
     candidates: Candidates
     holds: DataFrame
     stored: DataFrame
@@ -355,7 +359,7 @@ def evaluate(
         states = states.select("batch_id", "pos", F.when(F.col("state") == "U", "L").otherwise("F").alias("state"))
     else:
         states = settle(holds.select(*KEY, "batch_id", "pos"), states)
-    return Evaluation(c, holds, stored, rules, states)
+    return Evaluation(v, c, holds, stored, rules, states)
 
 
 def _evaluate_stored_parents(delivered: Delivered, store: Store, batches: DataFrame) -> Evaluation:
@@ -388,7 +392,19 @@ def _evaluate_stored_parents(delivered: Delivered, store: Store, batches: DataFr
     orders = fixed_orders.unionByName(valid_conditional).persist()
     c = Candidates(users, products, orders)
     holds = key_counts(users, products, orders, ["batch_id"]).join(batches, "batch_id").persist()
-    return Evaluation(c, holds, stored, rules, states, (fixed_orders, cond.orders, fixed_holds))
+    return Evaluation(v, c, holds, stored, rules, states, (fixed_orders, cond.orders, fixed_holds))
+
+
+def stored_form(e: Evaluation) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows of the loaded deliveries as they are stored: text cut, price as money."""
+    c = e.candidates
+    loaded = e.states.filter(F.col("state") == "L").select("batch_id")
+    users = c.users.join(loaded, "batch_id", "left_semi").select(
+        "id", store_text("name").alias("name"), store_text("email").alias("email"), "batch_id")
+    products = c.products.join(loaded, "batch_id", "left_semi").select(
+        "id", store_text("name").alias("name"), F.col("price_decimal").alias("price"), "batch_id")
+    orders = c.orders.join(loaded, "batch_id", "left_semi")
+    return users, products, orders
 
 
 def load_once(
@@ -399,18 +415,22 @@ def load_once(
     parents: str,
     run_id: str,
     isolated: bool = False,
+    before_commit: Callable[[Evaluation, str], None] | None = None,
 ) -> None:
-    """Decide, write and commit the deliveries in ``batches`` (batch_id, pos)."""
+    """Decide, write and commit the deliveries in ``batches`` (batch_id, pos).
+
+    ``before_commit`` may write side outputs of the same attempt (keyed by
+    batch_id and run_id); they become visible with the commit.
+    """
     e = evaluate(delivered, None if isolated else store, batches, parents, isolated)
     try:
-        c = e.candidates
-        loaded = e.states.filter(F.col("state") == "L").select("batch_id")
-        store.write("users", c.users.join(loaded, "batch_id", "left_semi").select(
-            "id", store_text("name").alias("name"), store_text("email").alias("email"), "batch_id"))
-        store.write("products", c.products.join(loaded, "batch_id", "left_semi").select(
-            "id", store_text("name").alias("name"), F.col("price_decimal").alias("price"), "batch_id"))
-        store.write("orders", c.orders.join(loaded, "batch_id", "left_semi"))
-        store.write("violations", e.violations())
+        users, products, orders = stored_form(e)
+        store.write("users", users, run_id)
+        store.write("products", products, run_id)
+        store.write("orders", orders, run_id)
+        store.write("violations", e.violations(), run_id)
+        if before_commit is not None:
+            before_commit(e, run_id)
         store.commit(e.log_rows(run_id))
     finally:
         e.release()
@@ -423,6 +443,7 @@ def load_deliveries(
     parents: str = SAME_BATCH,
     run_id: str | None = None,
     isolated: bool = False,
+    before_commit: Callable[[Evaluation, str], None] | None = None,
 ) -> DataFrame:
     """Load every delivery not yet in the log; return one status row per delivery.
 
@@ -440,7 +461,7 @@ def load_deliveries(
     positions = arrival_positions(delivered.deliveries)
     pending = _materialise(positions.join(store.log().select("batch_id"), "batch_id", "left_anti"), cut=False)
     if pending.limit(1).count() > 0:
-        load_once(spark, delivered, store, pending, parents, run_id, isolated)
+        load_once(spark, delivered, store, pending, parents, run_id, isolated, before_commit)
     return load_statuses(store, delivered.deliveries)
 
 
@@ -453,8 +474,4 @@ def load_statuses(store: Store, deliveries: DataFrame) -> DataFrame:
 
 def violations(store: Store) -> DataFrame:
     """Violations recorded for failed deliveries (batch_id, table_name, constraint_name, row_key, n_rows)."""
-    return (
-        store.spark.read.schema(VIOLATION_SCHEMA)
-        .parquet(store.path("violations"))
-        .join(store.log().filter(F.col("status") == "failed").select("batch_id"), "batch_id", "left_semi")
-    )
+    return store.table("violations").select(*VIOLATION_SCHEMA.fieldNames())

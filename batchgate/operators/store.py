@@ -1,15 +1,17 @@
-"""Stored tables guarded by a load log.
+"""Stored tables guarded by a load log; nothing is ever overwritten or deleted.
 
 Layout under a root folder::
 
-    users/batch_id=<B>/...      products/batch_id=<B>/...   orders/batch_id=<B>/...
-    load_log/                   one row per decided delivery
+    users/batch_id=<B>/run_id=<R>/...      products/...      orders/...
+    violations/batch_id=<B>/run_id=<R>/... load_log/
 
-Parquet has no multi-table transaction, so the log is the commit point. A
-delivery's rows are written first, each table with dynamic partition
-overwrite so a rewrite replaces what an interrupted attempt left behind; the
-log row is appended last. Readers semi-join every table with the log, so they
-see committed deliveries only and never a partly written one.
+Parquet has no multi-table transaction, so the log is the commit point. Every
+load attempt has its own ``run_id``: it appends its deliveries' rows under
+``batch_id=<B>/run_id=<R>`` and appends one log row per decided delivery last.
+Readers semi-join every table with the log on (batch_id, run_id), so they
+see committed attempts only. An interrupted attempt leaves files under its
+own run_id that no log row names; they stay invisible and are never reused,
+so the store is append-only and a restart never has to delete anything.
 """
 
 from __future__ import annotations
@@ -18,10 +20,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from batchgate.tables import LOG_SCHEMA, STORED_SCHEMAS
 
 TABLES = ("users", "products", "orders")
+ATTEMPT = ["batch_id", "run_id"]
+
+
+def with_run_id(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("run_id", StringType(), False)])
 
 
 @dataclass(frozen=True)
@@ -43,8 +51,8 @@ class Store:
         if self.exists():
             return
         for name in (*TABLES, "violations"):
-            self.spark.createDataFrame([], STORED_SCHEMAS[name]).write.mode("ignore").partitionBy(
-                "batch_id"
+            self.spark.createDataFrame([], with_run_id(STORED_SCHEMAS[name])).write.mode("ignore").partitionBy(
+                *ATTEMPT
             ).parquet(self.path(name))
         self.spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(self.path("load_log"))
 
@@ -52,34 +60,52 @@ class Store:
         """Every decided delivery: batch_id, status, stored row counts, run_id."""
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log"))
 
-    def committed(self) -> DataFrame:
-        return self.log().filter(F.col("status") == "loaded").select("batch_id")
+    def committed(self, status: str | None = "loaded") -> DataFrame:
+        """(batch_id, run_id) of committed attempts, of one status or all."""
+        log = self.log()
+        if status is not None:
+            log = log.filter(F.col("status") == status)
+        return log.select(*ATTEMPT)
 
     def raw(self, name: str) -> DataFrame:
-        """Every written row, committed or not (for repair and tests)."""
-        return self.spark.read.schema(STORED_SCHEMAS[name]).parquet(self.path(name))
+        """Every written row with its run_id, committed or not."""
+        return self.spark.read.schema(with_run_id(STORED_SCHEMAS[name])).parquet(self.path(name))
 
     def table(self, name: str) -> DataFrame:
         """Rows of committed deliveries only."""
-        return self.raw(name).join(self.committed(), "batch_id", "left_semi").select(
+        status = "failed" if name == "violations" else "loaded"
+        return self.raw(name).join(self.committed(status), ATTEMPT, "left_semi").select(
             *STORED_SCHEMAS[name].fieldNames()
         )
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Write whole deliveries of one table, replacing their partitions.
+    def write(self, name: str, rows: DataFrame, run_id: str) -> None:
+        """Append whole deliveries of one table under this attempt's run_id.
 
         REBALANCE lets AQE cut a delivery that holds a large share of the rows
         into several files and merge small deliveries into one task.
         """
         (
             rows.select(*STORED_SCHEMAS[name].fieldNames())
+            .withColumn("run_id", F.lit(run_id))
             .hint("rebalance", "batch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .write.mode("append")
+            .partitionBy(*ATTEMPT)
             .parquet(self.path(name))
         )
 
     def commit(self, log_rows: DataFrame) -> None:
         """Append log rows; a delivery becomes visible when its row lands."""
         log_rows.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.path("load_log"))
+
+
+def write_attempt(rows: DataFrame, path: str, run_id: str) -> None:
+    """Append side-output rows of whole deliveries under an attempt's run_id.
+
+    Read them back through ``committed_rows`` so only committed attempts show.
+    """
+    rows.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy(*ATTEMPT).parquet(path)
+
+
+def committed_rows(store: Store, rows: DataFrame) -> DataFrame:
+    """Side-output rows (with batch_id, run_id) of attempts the load log committed."""
+    return rows.join(store.committed(None), ATTEMPT, "left_semi").drop("run_id")

@@ -2,14 +2,17 @@
 
 A delivery arrives as a manifest (one deliveries row, written as a file into
 a manifest folder) once its three files have landed; the row tables are read
-for the batch ids of each micro-batch. Every sink is keyed by batch_id and
-written with dynamic partition overwrite, and the loader skips deliveries in
-its log, so a micro-batch replayed after a failure has an exactly-once effect.
-Progress is kept in the query's checkpoint location.
+for the batch ids of each micro-batch. Each micro-batch attempt loads under a
+fresh run_id and writes its side outputs under the same run_id before the
+load log commits, so they become visible together. A micro-batch replayed
+after a failure skips the deliveries the log already holds, and leftovers of
+the failed attempt stay invisible: an exactly-once effect without
+overwriting anything. Progress is kept in the query's checkpoint location.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.operators import reports
 from batchgate.operators.counts import validation_counts
-from batchgate.operators.load import SAME_BATCH, load_deliveries
-from batchgate.operators.store import Store
-from batchgate.operators.validate import Validation
+from batchgate.operators.load import SAME_BATCH, Evaluation, load_deliveries, stored_form
+from batchgate.operators.store import Store, committed_rows, write_attempt
 from batchgate.sources.delivered import Delivered
 from batchgate.tables import DELIVERIES_SCHEMA
 
@@ -28,18 +30,17 @@ MICROS_PER_HOUR = 3_600_000_000
 
 # Schemas of the side outputs, so they read back even before any row lands.
 SPEND_SCHEMA = (
-    "id int, name string, email string, total_spent decimal(33,2), order_count bigint, avg_spent double, batch_id bigint"
+    "id int, name string, email string, total_spent decimal(33,2), order_count bigint, avg_spent double, "
+    "batch_id bigint, run_id string"
 )
-COUNTS_SCHEMA = "table_name string, n_valid bigint, n_invalid bigint, batch_id bigint"
-HOURS_SCHEMA = "hour_start timestamp, n_lines bigint, n_deliveries bigint, epoch bigint"
+COUNTS_SCHEMA = "table_name string, n_valid bigint, n_invalid bigint, batch_id bigint, run_id string"
+QUARANTINE_SCHEMA = "table_name string, line_no int, reason string, cells array<string>, batch_id bigint, run_id string"
+HOURS_SCHEMA = "hour_start timestamp, n_lines bigint, n_deliveries bigint, epoch bigint, attempt string"
 
 
-def read_spend(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SPEND_SCHEMA).parquet(path)
-
-
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(COUNTS_SCHEMA).parquet(path)
+def read_side_output(store: Store, path: str, schema: str) -> DataFrame:
+    """Rows of a side output whose attempt the store's load log committed."""
+    return committed_rows(store, store.spark.read.schema(schema).parquet(path))
 
 
 def manifest_stream(spark: SparkSession, manifests: str, max_files: int | None = None) -> DataFrame:
@@ -60,15 +61,6 @@ def rows_for(rows: Delivered, arrived: DataFrame) -> Delivered:
     )
 
 
-def write_by_batch(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 def _start(
     arrivals: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str
 ) -> StreamingQuery:
@@ -92,50 +84,45 @@ def start_load(
 ) -> StreamingQuery:
     """Load each arriving delivery all-or-nothing against what is stored.
 
-    Optional side outputs, each updated per delivery: the per-user spend
-    report of the deliveries just stored (``spend_path``), validation counts
-    (``counts_path``) and rejected lines (``quarantine_path``).
+    Optional side outputs, each written per delivery with its load attempt:
+    the per-user spend of the users it stores (``spend_path``), validation
+    counts (``counts_path``) and rejected lines (``quarantine_path``). Read
+    them with ``read_side_output``.
     """
 
+    def side_outputs(e: Evaluation, run_id: str) -> None:
+        if spend_path:
+            write_attempt(spend_of_loaded(e), spend_path, run_id)
+        if counts_path:
+            write_attempt(validation_counts(e.validation), counts_path, run_id)
+        if quarantine_path:
+            rejects = e.validation.row_verdicts.filter(F.col("verdict") != "valid").select(
+                "table_name", "batch_id", "line_no", F.col("verdict").alias("reason"), "cells"
+            )
+            write_attempt(rejects, quarantine_path, run_id)
+
     def handle(arrived: DataFrame, epoch: int) -> None:
         arrived = arrived.persist()
         try:
-            delivered = rows_for(rows, arrived)
-            store = Store(spark, root)
-            load_deliveries(spark, delivered, root, parents=SAME_BATCH, run_id=f"stream-{epoch}")
-            if spend_path:
-                write_by_batch(spend_of_arrived(store, arrived), spend_path)
-            if counts_path or quarantine_path:
-                v = Validation(delivered)
-                if counts_path:
-                    write_by_batch(validation_counts(v), counts_path)
-                if quarantine_path:
-                    from batchgate.plans.audit_jobs import write_quarantine
-
-                    rejects = v.row_verdicts.filter(F.col("verdict") != "valid").select(
-                        "table_name", "batch_id", "line_no", F.col("verdict").alias("reason"), "cells"
-                    )
-                    write_quarantine(rejects, quarantine_path)
+            load_deliveries(
+                spark, rows_for(rows, arrived), root, parents=SAME_BATCH,
+                run_id=f"stream-{epoch}-{uuid.uuid4().hex[:12]}", before_commit=side_outputs,
+            )
         finally:
             arrived.unpersist()
 
     return _start(manifest_stream(spark, manifests, 1), handle, checkpoint, "batchgate_load")
 
 
-def spend_of_arrived(store: Store, arrived: DataFrame) -> DataFrame:
-    """Spend per user for the users stored by the arrived deliveries.
+def spend_of_loaded(e: Evaluation) -> DataFrame:
+    """Spend per user for the users a load attempt stores.
 
     An order's user and product come from its own delivery and a stored id is
     never stored again, so these users' totals are final once their delivery
     is stored: the report grows by appending per delivery.
     """
-    ids = arrived.select("batch_id")
-    users = store.table("users").join(ids, "batch_id", "left_semi")
-    orders = store.table("orders").join(ids, "batch_id", "left_semi")
-    products = store.table("products").join(ids, "batch_id", "left_semi")
-    return reports.users_extended(users.select("id", "name", "email", "batch_id"), orders, products).join(
-        users.select("id", "batch_id"), "id"
-    )
+    users, products, orders = stored_form(e)
+    return reports.users_extended(users, orders, products).join(users.select("id", "batch_id"), "id")
 
 
 def start_lines_by_sent_hour(
@@ -151,7 +138,8 @@ def start_lines_by_sent_hour(
     A delivery whose hour ends at or before the watermark (largest sent_at so
     far minus the allowance) is dropped, and an hour's state is dropped once
     the watermark passes its end. Updated hours are appended per micro-batch
-    with the epoch; the newest row per hour is the current count.
+    attempt under its epoch; the newest epoch's row per hour is the current
+    count (a replayed epoch repeats the same values).
     """
     lines = order_rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_lines"))
     arrivals = (
@@ -165,7 +153,7 @@ def start_lines_by_sent_hour(
     )
 
     def handle(updated: DataFrame, epoch: int) -> None:
-        updated.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+        updated.write.mode("append").parquet(f"{out}/epoch={epoch}/attempt={uuid.uuid4().hex[:12]}")
 
     return (
         arrivals.writeStream.queryName("batchgate_lines_by_sent_hour")

@@ -63,11 +63,11 @@ def test_restart_after_stop_ends_as_uninterrupted(spark, data_dir, scratch, monk
     original = store_module.Store.write
     calls = {"n": 0}
 
-    def stopping(self, name, rows):
+    def stopping(self, name, *args):
         if calls["n"] >= stop_after:
             raise KeyboardInterrupt("stopped")
         calls["n"] += 1
-        return original(self, name, rows)
+        return original(self, name, *args)
 
     monkeypatch.setattr(store_module.Store, "write", stopping)
     with pytest.raises(KeyboardInterrupt):
