@@ -2,7 +2,7 @@
 
 Each returns (table_name, constraint_name, row_key, n_rows); an empty result
 is a pass. Every check is a filter plus one grouped count or an anti join; no
-table data reaches the driver.
+table data reaches the Spark driver.
 """
 
 from __future__ import annotations

@@ -101,7 +101,6 @@ def validate(users, products, orders):
 def load(deliveries, users, products, orders, known_parents=False):
     """Sequential load; returns (statuses, stored users, products, orders, violations)."""
     _, _, _, uv, pv, omq, _ = validate(users, products, orders)
-    by = lambda rows: defaultdict(list, {})
     ub, pb, ob = defaultdict(list), defaultdict(list), defaultdict(list)
     for u in uv:
         ub[u["batch_id"]].append(u)
@@ -109,7 +108,6 @@ def load(deliveries, users, products, orders, known_parents=False):
         pb[p["batch_id"]].append(p)
     for o in omq:
         ob[o["batch_id"]].append(o)
-    del by
     su, sp, so = {}, {}, {}
     semail = {}
     statuses, viol = {}, []
