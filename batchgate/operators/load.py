@@ -150,6 +150,17 @@ def stored_keys(store: Store) -> DataFrame:
     )
 
 
+def relevant_stored_keys(store: Store, holds: DataFrame) -> DataFrame:
+    """Stored keys that this run's rows also carry.
+
+    The run's keys are the build side of a semi join, so while a run is small
+    (a stream micro-batch, a day of deliveries) AQE broadcasts them and the
+    stored key columns are filtered where they are scanned instead of being
+    shuffled; a large first load falls back to a sort-merge join.
+    """
+    return stored_keys(store).join(holds.select(*KEY), KEY, "left_semi")
+
+
 def rule_violations(users: DataFrame, products: DataFrame, by: list[str]) -> DataFrame:
     """Length, positive-price and numeric-fit violations: rows that cannot be stored."""
 
@@ -344,7 +355,7 @@ def evaluate(
     if store is None:
         stored = holds.sparkSession.createDataFrame([], "table_name string, constraint_name string, row_key string, n_stored long")
     else:
-        stored = stored_keys(store)
+        stored = relevant_stored_keys(store, holds)
     own = (
         holds.join(stored, KEY, "left")
         .filter(F.col("n") + F.coalesce("n_stored", F.lit(0)) >= 2)
@@ -374,7 +385,7 @@ def _evaluate_stored_parents(delivered: Delivered, store: Store, batches: DataFr
     fixed_orders = cond.fixed_orders.persist()
     cond.orders.persist()
     fixed_holds = key_counts(users, products, fixed_orders, ["batch_id"]).join(batches, "batch_id").persist()
-    stored = stored_keys(store)
+    stored = relevant_stored_keys(store, fixed_holds)
     own = (
         fixed_holds.join(stored, KEY, "left")
         .filter(F.col("n") + F.coalesce("n_stored", F.lit(0)) >= 2)
@@ -385,13 +396,14 @@ def _evaluate_stored_parents(delivered: Delivered, store: Store, batches: DataFr
     states = batches.join(failed_alone, "batch_id", "left").select(
         "batch_id", "pos", F.when(F.col("bad"), "F").otherwise("U").alias("state")
     )
-    stored_ids = store.table("orders").select("id").distinct()
+    stored_ids = store.table("orders").select("id").join(cond.orders.select("id"), "id", "left_semi")
     states, valid_conditional = settle_with_parents(
         fixed_holds.select(*KEY, "batch_id", "pos"), states, cond, stored_ids, _materialise
     )
     orders = fixed_orders.unionByName(valid_conditional).persist()
     c = Candidates(users, products, orders)
     holds = key_counts(users, products, orders, ["batch_id"]).join(batches, "batch_id").persist()
+    stored = relevant_stored_keys(store, holds)
     return Evaluation(v, c, holds, stored, rules, states, (fixed_orders, cond.orders, fixed_holds))
 
 
