@@ -187,12 +187,18 @@ def rule_violations(users: DataFrame, products: DataFrame, by: list[str]) -> Dat
 
 
 def _materialise(df: DataFrame, cut: bool) -> DataFrame:
-    """Persist a small table, or checkpoint it to cut lineage."""
-    if cut:
-        return df.checkpoint(eager=True)
+    """Persist a small table, or checkpoint it to cut lineage.
+
+    The table is persisted before checkpointing, so the checkpoint writes the
+    cached rows instead of computing the plan a second time.
+    """
     out = df.persist()
     out.count()
-    return out
+    if not cut:
+        return out
+    cut_off = out.checkpoint(eager=True)
+    out.unpersist()
+    return cut_off
 
 
 def settle(holds: DataFrame, states: DataFrame) -> DataFrame:
