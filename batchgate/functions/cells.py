@@ -18,9 +18,11 @@ MONEY = "decimal(12,2)"
 MAX_TEXT = 255
 
 # An integer cell: ASCII digits with at most one leading sign, nothing else.
-_INT_CELL = r"^[+-]?[0-9]+$"
+# \z (end of input) rather than $, which would also match before a final line
+# break that the cast would then trim away.
+_INT_CELL = r"^[+-]?[0-9]+\z"
 # A decimal literal: sign, digits with at most one point, optional exponent.
-_DECIMAL_CELL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_CELL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The only non-numeric price cells that parse.
 _SPECIAL_PRICES = ["NaN", "Inf", "-Inf", "Infinity", "+Infinity", "-Infinity"]
 # Email shape: one @, text before it, and after it a dot with text on both

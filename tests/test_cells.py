@@ -19,6 +19,7 @@ INTS = {
     "1234": 1234, "+2": 2, "02": 2, "-0": 0, "-2147483648": -2147483648, "2147483647": 2147483647,
     "0000000000000000000012": 12, " 3": None, "3 ": None, "1.5": None, "1234.0": None, "2147483648": None,
     "#1234": None, "n/a": None, "": None, "+-1": None, "1e2": None, "٣": None, "two": None, None: None,
+    "12\n": None, "12\r\n": None, "\t7": None, "7\u00a0": None,
 }
 
 PRICES = {
@@ -26,7 +27,7 @@ PRICES = {
     "NaN": float("nan"), "Inf": float("inf"), "-Inf": float("-inf"), "Infinity": float("inf"),
     "+Infinity": float("inf"), "-Infinity": float("-inf"), "inf": None, "nan": None, "+Inf": None,
     "12,50": None, "$4.99": None, "N/A": None, "abc": None, " 1.5": None, "1.5 ": None, "1d": None,
-    "0x1p3": None, "": None, ".": None, "1e": None, None: None,
+    "0x1p3": None, "": None, ".": None, "1e": None, None: None, "12.5\n": None, "NaN\n": None, "1.5\t": None,
 }
 
 
