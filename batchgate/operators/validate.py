@@ -235,25 +235,24 @@ class Validation:
 
     @cached_property
     def order_verdicts(self) -> DataFrame:
-        parsed = self.orders_parsed
-        # Only complete orders of at least one unit reach the key rules; the
-        # others keep their row-rule verdict and skip the joins.
-        early = parsed.filter(~is_complete(ORDERS) | ~quantity_rule()).select(
+        """Verdicts of every order line from one scan.
+
+        All lines meet the parent keys through left joins (lines whose cells
+        did not parse carry null keys and match nothing), so the row rules and
+        the key rules are decided in the same pass.
+        """
+        tagged = tag_orders(self.orders_parsed, self.users_valid, self.products_valid)
+        return tagged.select(
             F.lit("orders").alias("table_name"),
             *POSITION,
-            F.when(~is_complete(ORDERS), "incomplete").otherwise("bad_quantity").alias("verdict"),
-            "cells",
-        )
-        keyed = self.orders_tagged.select(
-            F.lit("orders").alias("table_name"),
-            *POSITION,
-            F.when(~F.col("has_user"), "unknown_user")
+            F.when(~is_complete(ORDERS), "incomplete")
+            .when(~quantity_rule(), "bad_quantity")
+            .when(~F.col("has_user"), "unknown_user")
             .when(~F.col("has_product"), "unknown_product")
             .otherwise("valid")
             .alias("verdict"),
             "cells",
         )
-        return early.unionByName(keyed)
 
     @cached_property
     def row_verdicts(self) -> DataFrame:
