@@ -115,3 +115,18 @@ def test_quarantine_holds_every_reject(spark, odd):
 
     q = audit_jobs.quarantine_rejects(spark, odd)
     assert q.count() == row_verdicts(spark, odd).filter("verdict != 'valid'").count()
+
+
+def test_merging_delivery_by_delivery_equals_one_merge(spark, data_dir, scratch):
+    from batchgate.operators.validate import Validation
+    from batchgate.sources.delivered import read_delivered
+
+    folder = str(data_dir / "sf0.001")
+    d = read_delivered(spark, folder)
+    valid = Validation(d).users_valid.select("id", "name", "email", "batch_id", "line_no")
+    table = f"{scratch}/current_users"
+    order = [r[0] for r in d.deliveries.orderBy("received_at", "batch_id").select("batch_id").collect()]
+    for b in order:
+        merged = audit_jobs.merge_current_users(spark, table, valid.filter(F.col("batch_id") == b), d.deliveries)
+    assert audit_jobs.latest_version(spark, table) == len(order) - 1
+    assert_same_bag(merged.collect(), audit_jobs.upsert_users_latest(spark, folder).collect())
