@@ -339,6 +339,24 @@ class Evaluation:
             df.unpersist()
 
 
+def initial_states(batches: DataFrame, holds: DataFrame, stored: DataFrame, rules: DataFrame) -> DataFrame:
+    """(batch_id, pos, state): 'F' for deliveries that fail on their own, else 'U'.
+
+    A delivery fails on its own when a key repeats inside it or clashes with
+    a key stored before this run, or when a row breaks a rule (length,
+    price); only the others can still clash with each other.
+    """
+    clashes = (
+        holds.join(stored, KEY, "left")
+        .filter(F.col("n") + F.coalesce("n_stored", F.lit(0)) >= 2)
+        .select("batch_id")
+    )
+    failed = clashes.unionByName(rules.select("batch_id")).distinct().withColumn("bad", F.lit(True))
+    return batches.join(failed, "batch_id", "left").select(
+        "batch_id", "pos", F.when(F.col("bad"), "F").otherwise("U").alias("state")
+    )
+
+
 def evaluate(
     delivered: Delivered,
     store: Store | None,
@@ -362,16 +380,8 @@ def evaluate(
         stored = holds.sparkSession.createDataFrame([], "table_name string, constraint_name string, row_key string, n_stored long")
     else:
         stored = relevant_stored_keys(store, holds)
-    own = (
-        holds.join(stored, KEY, "left")
-        .filter(F.col("n") + F.coalesce("n_stored", F.lit(0)) >= 2)
-        .select("batch_id")
-    )
     rules = rule_violations(c.users, c.products, ["batch_id"])
-    failed_alone = own.unionByName(rules.select("batch_id")).distinct().withColumn("bad", F.lit(True))
-    states = batches.join(failed_alone, "batch_id", "left").select(
-        "batch_id", "pos", F.when(F.col("bad"), "F").otherwise("U").alias("state")
-    )
+    states = initial_states(batches, holds, stored, rules)
     if isolated:
         states = states.select("batch_id", "pos", F.when(F.col("state") == "U", "L").otherwise("F").alias("state"))
     else:
@@ -392,16 +402,8 @@ def _evaluate_stored_parents(delivered: Delivered, store: Store, batches: DataFr
     cond.orders.persist()
     fixed_holds = key_counts(users, products, fixed_orders, ["batch_id"]).join(batches, "batch_id").persist()
     stored = relevant_stored_keys(store, fixed_holds)
-    own = (
-        fixed_holds.join(stored, KEY, "left")
-        .filter(F.col("n") + F.coalesce("n_stored", F.lit(0)) >= 2)
-        .select("batch_id")
-    )
     rules = rule_violations(users, products, ["batch_id"])
-    failed_alone = own.unionByName(rules.select("batch_id")).distinct().withColumn("bad", F.lit(True))
-    states = batches.join(failed_alone, "batch_id", "left").select(
-        "batch_id", "pos", F.when(F.col("bad"), "F").otherwise("U").alias("state")
-    )
+    states = initial_states(batches, fixed_holds, stored, rules)
     stored_ids = store.table("orders").select("id").join(cond.orders.select("id"), "id", "left_semi")
     states, valid_conditional = settle_with_parents(
         fixed_holds.select(*KEY, "batch_id", "pos"), states, cond, stored_ids, _materialise
