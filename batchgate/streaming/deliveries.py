@@ -81,9 +81,14 @@ def start_load(
     spend_path: str | None = None,
     counts_path: str | None = None,
     quarantine_path: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Load each arriving delivery all-or-nothing against what is stored.
 
+    A micro-batch may carry many deliveries: the loader settles them in
+    arrival order among themselves, so the result is the same as taking them
+    one at a time (``max_files_per_trigger=1``), with far fewer jobs.
+
     Optional side outputs, each written per delivery with its load attempt:
     the per-user spend of the users it stores (``spend_path``), validation
     counts (``counts_path``) and rejected lines (``quarantine_path``). Read
@@ -111,7 +116,7 @@ def start_load(
         finally:
             arrived.unpersist()
 
-    return _start(manifest_stream(spark, manifests, 1), handle, checkpoint, "batchgate_load")
+    return _start(manifest_stream(spark, manifests, max_files_per_trigger), handle, checkpoint, "batchgate_load")
 
 
 def spend_of_loaded(e: Evaluation) -> DataFrame:
