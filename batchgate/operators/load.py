@@ -296,10 +296,6 @@ def _restrict(delivered: Delivered, batches: DataFrame) -> Delivered:
     )
 
 
-def _per_batch(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
-
-
 @dataclass
 class Evaluation:
     """Decided states of a set of deliveries and what produced them."""
@@ -316,11 +312,14 @@ class Evaluation:
         return violations_at_turn(self.holds, self.stored, self.states, self.rules)
 
     def log_rows(self, run_id: str) -> DataFrame:
-        c = self.candidates
+        # rows per delivery and table, from the (persisted) key counts: each
+        # row carries exactly one id of its table
+        ids = self.holds.filter(F.col("constraint_name") == "primary_key")
+        counts = ids.groupBy("batch_id").agg(
+            *[F.sum(F.when(F.col("table_name") == t, F.col("n"))).alias(f"n_{t}") for t in ("users", "products", "orders")]
+        )
         return (
-            self.states.join(_per_batch(c.users, "n_users"), "batch_id", "left")
-            .join(_per_batch(c.products, "n_products"), "batch_id", "left")
-            .join(_per_batch(c.orders, "n_orders"), "batch_id", "left")
+            self.states.join(counts, "batch_id", "left")
             .select(
                 "batch_id",
                 F.when(F.col("state") == "L", "loaded").otherwise("failed").alias("status"),
@@ -476,12 +475,13 @@ def load_deliveries(
     stay consistent, as with one delivery per root).
     """
     store = Store(spark, root)
-    store.create()
+    store.create_log()
     run_id = run_id or uuid.uuid4().hex
     positions = arrival_positions(delivered.deliveries)
-    pending = _materialise(positions.join(store.log().select("batch_id"), "batch_id", "left_anti"), cut=False)
-    if pending.limit(1).count() > 0:
+    pending = positions.join(store.log().select("batch_id"), "batch_id", "left_anti").persist()
+    if pending.count() > 0:
         load_once(spark, delivered, store, pending, parents, run_id, isolated, before_commit)
+    pending.unpersist()
     return load_statuses(store, delivered.deliveries)
 
 

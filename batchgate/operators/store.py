@@ -40,21 +40,28 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def exists(self) -> bool:
-        """True when the log exists (it is created last)."""
+    def _exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path("load_log"))
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
+    def exists(self) -> bool:
+        """True when the log exists."""
+        return self._exists("load_log")
+
+    def create_log(self) -> None:
+        """Create the log when it is missing; tables appear with their first rows."""
+        if not self.exists():
+            self.spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(self.path("load_log"))
+
     def create(self) -> None:
         """Create missing tables and the log, leaving existing ones alone."""
-        if self.exists():
-            return
         for name in (*TABLES, "violations"):
-            self.spark.createDataFrame([], with_run_id(STORED_SCHEMAS[name])).write.mode("ignore").partitionBy(
-                *ATTEMPT
-            ).parquet(self.path(name))
-        self.spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(self.path("load_log"))
+            if not self._exists(name):
+                self.spark.createDataFrame([], with_run_id(STORED_SCHEMAS[name])).write.mode("ignore").partitionBy(
+                    *ATTEMPT
+                ).parquet(self.path(name))
+        self.create_log()
 
     def log(self) -> DataFrame:
         """Every decided delivery: batch_id, status, stored row counts, run_id."""
@@ -68,8 +75,11 @@ class Store:
         return log.select(*ATTEMPT)
 
     def raw(self, name: str) -> DataFrame:
-        """Every written row with its run_id, committed or not."""
-        return self.spark.read.schema(with_run_id(STORED_SCHEMAS[name])).parquet(self.path(name))
+        """Every written row with its run_id, committed or not (empty before the first write)."""
+        schema = with_run_id(STORED_SCHEMAS[name])
+        if not self._exists(name):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def table(self, name: str) -> DataFrame:
         """Rows of committed deliveries only."""
