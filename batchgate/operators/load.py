@@ -379,13 +379,13 @@ def evaluate(
         stored = holds.sparkSession.createDataFrame([], "table_name string, constraint_name string, row_key string, n_stored long")
     else:
         stored = relevant_stored_keys(store, holds)
-    rules = rule_violations(c.users, c.products, ["batch_id"])
-    states = initial_states(batches, holds, stored, rules)
+    rules = rule_violations(c.users, c.products, ["batch_id"]).persist()
+    states = _materialise(initial_states(batches, holds, stored, rules), cut=False)
     if isolated:
         states = states.select("batch_id", "pos", F.when(F.col("state") == "U", "L").otherwise("F").alias("state"))
     else:
         states = settle(holds.select(*KEY, "batch_id", "pos"), states)
-    return Evaluation(v, c, holds, stored, rules, states)
+    return Evaluation(v, c, holds, stored, rules, states, (rules,))
 
 
 def _evaluate_stored_parents(delivered: Delivered, store: Store, batches: DataFrame) -> Evaluation:
@@ -401,8 +401,8 @@ def _evaluate_stored_parents(delivered: Delivered, store: Store, batches: DataFr
     cond.orders.persist()
     fixed_holds = key_counts(users, products, fixed_orders, ["batch_id"]).join(batches, "batch_id").persist()
     stored = relevant_stored_keys(store, fixed_holds)
-    rules = rule_violations(users, products, ["batch_id"])
-    states = initial_states(batches, fixed_holds, stored, rules)
+    rules = rule_violations(users, products, ["batch_id"]).persist()
+    states = _materialise(initial_states(batches, fixed_holds, stored, rules), cut=False)
     stored_ids = store.table("orders").select("id").join(cond.orders.select("id"), "id", "left_semi")
     states, valid_conditional = settle_with_parents(
         fixed_holds.select(*KEY, "batch_id", "pos"), states, cond, stored_ids, _materialise
@@ -411,7 +411,7 @@ def _evaluate_stored_parents(delivered: Delivered, store: Store, batches: DataFr
     c = Candidates(users, products, orders)
     holds = key_counts(users, products, orders, ["batch_id"]).join(batches, "batch_id").persist()
     stored = relevant_stored_keys(store, holds)
-    return Evaluation(v, c, holds, stored, rules, states, (fixed_orders, cond.orders, fixed_holds))
+    return Evaluation(v, c, holds, stored, rules, states, (fixed_orders, cond.orders, fixed_holds, rules))
 
 
 def stored_form(e: Evaluation) -> tuple[DataFrame, DataFrame, DataFrame]:
