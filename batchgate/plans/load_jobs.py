@@ -39,14 +39,17 @@ def load_batches_known_parents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored users table: every valid user of every loaded delivery."""
     return loaded_store(spark, folder)[0].table("users")
 
 
 def stored_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored products table, prices in the stored two-decimal form."""
     return loaded_store(spark, folder)[0].table("products")
 
 
 def stored_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored orders table."""
     return loaded_store(spark, folder)[0].table("orders")
 
 
