@@ -112,25 +112,27 @@ def candidates(v: Validation, positions: DataFrame, store: Store | None, parents
     return Candidates(users, products, orders)
 
 
-def _key_counts(df: DataFrame, table: str, constraint: str, col: str, by: list[str]) -> DataFrame:
-    key = plain_key(col) if col != "email" else F.col(col)
-    return df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("n")).select(
-        *by, F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"), key.alias("row_key"), "n"
-    )
+def _key_rows(df: DataFrame, table: str, keys: list[tuple[str, Column]], by: list[str]) -> DataFrame:
+    """One row per unique key a row carries: (by..., table_name, constraint_name, row_key)."""
+    structs = [
+        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("constraint_name"), k.alias("row_key"))
+        for c, k in keys
+    ]
+    return df.select(*by, F.explode(F.array(*structs)).alias("k")).select(*by, "k.*")
 
 
 def key_counts(users: DataFrame, products: DataFrame, orders: DataFrame, by: list[str]) -> DataFrame:
-    """Rows per unique key (ids of each table, user emails), grouped by ``by``."""
-    parts = [
-        _key_counts(users, "users", "primary_key", "id", by),
-        _key_counts(users, "users", "email_unique", "email", by),
-        _key_counts(products, "products", "primary_key", "id", by),
-        _key_counts(orders, "orders", "primary_key", "id", by),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Rows per unique key (ids of each table, user emails), grouped by ``by``.
+
+    Every row's keys are emitted by one narrow pass over the three tables and
+    counted by a single grouped aggregate: one shuffle, combined map-side.
+    """
+    rows = (
+        _key_rows(users, "users", [("primary_key", plain_key("id")), ("email_unique", F.col("email"))], by)
+        .unionByName(_key_rows(products, "products", [("primary_key", plain_key("id"))], by))
+        .unionByName(_key_rows(orders, "orders", [("primary_key", plain_key("id"))], by))
+    )
+    return rows.groupBy(*by, *KEY).agg(F.count(F.lit(1)).alias("n"))
 
 
 def stored_keys(store: Store) -> DataFrame:
