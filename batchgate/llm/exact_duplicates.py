@@ -14,11 +14,10 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchgate.llm.bitmaps import bitmap, flagged, slot_of
 from batchgate.llm.storage import stored
 
 PREFIX_CHARS = 256
-#: Bits of a survivor bitmap: 16 MB at most, whatever the number of texts.
-SURVIVOR_BITS = 1 << 27
 
 
 def normalised(text: Column) -> Column:
@@ -30,28 +29,9 @@ def text_sha256(text: Column) -> Column:
     return F.sha2(normalised(text).cast("binary"), 256)
 
 
-def _slot(*key: Column) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(SURVIVOR_BITS))
-
-
 def _repeated(slots: DataFrame) -> DataFrame:
     """Bitmap of the slots that hold two rows or more."""
-    often = slots.groupBy("slot").count().where("count > 1")
-    return often.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
-    )
-
-
-def _is_set(rows: DataFrame, slot: Column, bitmap: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: whether the slot is set. A bitmap has SURVIVOR_BITS bits at most, hence the broadcast."""
-    byte = F.conv(F.hex(F.substring("bits", (F.col("at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (
-        rows.withColumn("bucket", F.bitmap_bucket_number(slot))
-        .withColumn("at", F.bitmap_bit_position(slot))
-        .join(F.broadcast(bitmap), "bucket", "left")
-        .withColumn(name, F.coalesce(F.getbit(byte, (F.col("at") % 8).cast("int")) == 1, F.lit(False)))
-        .drop("bucket", "at", "bits")
-    )
+    return bitmap(slots.groupBy("slot").count().where("count > 1"))
 
 
 def exact_duplicates(docs: DataFrame, digests: bool = False) -> DataFrame:
@@ -66,10 +46,10 @@ def exact_duplicates(docs: DataFrame, digests: bool = False) -> DataFrame:
     rows = docs.select("doc_id", F.col("text").alias("body"))
     length = F.octet_length(F.coalesce("body", F.lit("")))
     prefix = F.xxhash64(normalised(F.substring("body", 1, PREFIX_CHARS)))
-    by_length = stored(_repeated(rows.select(_slot(length).alias("slot"))), "lengths")
-    rows = _is_set(rows, _slot(length), by_length, "same_length")
-    by_prefix = stored(_repeated(rows.where("same_length").select(_slot(length, prefix).alias("slot"))), "prefixes")
-    rows = _is_set(rows, _slot(length, prefix), by_prefix, "same_prefix")
+    by_length = stored(_repeated(rows.select(slot_of(F.xxhash64(length)).alias("slot"))), "lengths")
+    rows = flagged(rows, slot_of(F.xxhash64(length)), by_length, "same_length")
+    by_prefix = stored(_repeated(rows.where("same_length").select(slot_of(F.xxhash64(length, prefix)).alias("slot"))), "prefixes")
+    rows = flagged(rows, slot_of(F.xxhash64(length, prefix)), by_prefix, "same_prefix")
     alike = F.col("same_length") & F.col("same_prefix")
     sha = text_sha256(F.col("body"))
     hashed = stored(rows.select("doc_id", alike.alias("alike"), (sha if digests else F.when(alike, sha)).alias("text_sha256")), "hashes")

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchgate.llm import page_text
 from batchgate.llm.exact_duplicates import exact_duplicates
 from batchgate.llm.languages import identify_languages, learn_languages
+from batchgate.llm.line_chunks import without_repeated_chunks
+from batchgate.llm.near_duplicates import near_duplicates
 from batchgate.llm.perplexity import perplexity_quality
+from batchgate.llm.repeated_passages import without_repeated_passages
 from batchgate.llm.source_mixing import mix_sources
 from batchgate.llm.token_counts import token_counts
 from batchgate.llm.word_bpe import encode_texts
@@ -53,3 +57,23 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which to read documents so that every block has the sources at their target weights."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.page_texts(_table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages of earlier ones, and the digest of the rest."""
+    return without_repeated_passages(_table(spark, folder, "documents"), texts=False)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar documents that each belongs to, and which one stays."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_line_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without runs of lines that an earlier one has."""
+    return without_repeated_chunks(_table(spark, folder, "documents"))
