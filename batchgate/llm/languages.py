@@ -31,7 +31,7 @@ SLOTS = 1 << SLOT_BITS
 SCRIPT_RANGES = [
     ("latin", 0x00, 0xCC), ("greek", 0xCD, 0xCF), ("cyrillic", 0xD0, 0xD4), ("armenian", 0xD5, 0xD5), ("hebrew", 0xD6, 0xD7),
     ("arabic", 0xD8, 0xDD), ("indic", 0xE0, 0xE0), ("kana", 0xE3, 0xE3), ("han", 0xE4, 0xE9), ("hangul", 0xEA, 0xED),
-]
+]
 OTHER_SCRIPT = 0xE1
 SCRIPTS = len(SCRIPT_RANGES) + 1
 SCRIPT_OF = np.zeros(256, np.int64)
