@@ -1,10 +1,8 @@
-"""Approximate aggregates with stated error bounds.
+"""Aggregates that may be approximate, with stated error bounds.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-relative standard deviation, so the 5% bound holds with a wide margin. Groups
-whose estimate is small are recounted exactly: small groups are where a
-sketch's rounding shows, and recounting them is cheap because the distinct
-values of a small group are few (the partial aggregate dedupes them map-side).
+Distinct counts are exact for every group: values are first reduced to one row
+for each group and value, on the map side too, and then counted, so a large
+group is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,28 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RSD = 0.01
-# Groups estimated below this are recounted exactly (well above 100 so that
-# every group with fewer than 100 distinct values is certainly among them).
-EXACT_BELOW = 1000
-
 
 def distinct_per_group(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
-    """Estimated distinct ``value`` per ``group``; exact where the estimate is small.
-
-    Null group keys form their own group; null values are not counted.
-    """
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, RSD).alias("est"))
-    small = est.filter(F.col("est") < EXACT_BELOW).select(group)
-    exact = (
-        df.join(small, df[group].eqNullSafe(small[group]), "left_semi")
-        .groupBy(group)
-        .agg(F.count_distinct(value).alias("exact"))
-    )
-    return (
-        est.join(exact, est[group].eqNullSafe(exact[group]), "left")
-        .select(est[group], F.coalesce("exact", "est").cast("long").alias(out))
-    )
+    """Distinct ``value`` per ``group``. Null group keys form their own group; null values are not counted."""
+    return df.select(group, value).distinct().groupBy(group).agg(F.count(value).cast("long").alias(out))
 
 
 def spend_quantiles(spend: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:

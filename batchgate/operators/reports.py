@@ -137,7 +137,7 @@ def daily_revenue(orders: DataFrame, products: DataFrame, deliveries: DataFrame)
 
 def users_without_orders(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Stored users that no stored order names."""
-    buyers = orders.select(F.col("user_id").alias("id"))
+    buyers = orders.select(F.col("user_id").alias("id")).distinct()
     return users.join(buyers, "id", "left_anti").select("id", "name", "email", "batch_id")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,7 +127,7 @@ def run_loader(
     orders_path: str,
     root: str,
     *,
-    batch_id: int = 0,
+    batch_id: int | None = None,
     create_tables: bool = True,
     views_script: str | None = None,
 ) -> DataFrame:
@@ -136,9 +137,13 @@ def run_loader(
     then orders against them, checks every stored constraint, and writes the
     three tables all-or-nothing under ``root``. Missing tables are created
     first when ``create_tables`` is set (a load creates them regardless);
-    with ``views_script`` the reporting views are published afterwards.
+    with ``views_script`` the reporting views are published afterwards. Every
+    run is a delivery of its own; give a ``batch_id`` to make a repeated run of
+    the same delivery load nothing twice.
     Returns (table_name, n_complete, n_valid, n_invalid, n_loaded).
     """
+    if batch_id is None:
+        batch_id = time.time_ns()
     store = Store(spark, root)
     if create_tables:
         store.create()
@@ -176,18 +181,31 @@ def run_loader(
 def load_landing_folder(spark: SparkSession, landing: str, deliveries: DataFrame, root: str) -> DataFrame:
     """Load delivered CSV files found in a landing folder.
 
-    Files are named ``<table>_...`` (users, products, orders), as deliveries
-    list them. Each kind is discovered by listing the folder, and every file is
-    mapped to its delivery by the file name the delivery lists; files no
-    delivery lists are ignored. Deliveries already in the store's log are
-    skipped, so a file is loaded once however often the job runs.
+    Exactly the files that a delivery lists are read, whatever their names; a
+    null file name means that the delivery has no such file. A delivery stays
+    pending, without a row in the log, until all its files have landed.
+    Deliveries already in the store's log are skipped, so a file is loaded once
+    however often the job runs.
     """
+    folder = landing.rstrip("/")
+    columns = ("users_file", "products_file", "orders_file")
+    landed = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_name").alias("file"))
+    listed = deliveries.select("batch_id", F.explode(F.array(*columns)).alias("file")).where("file is not null")
+    missing = listed.join(landed, "file", "left_anti").select("batch_id")
+    complete = deliveries.join(missing, "batch_id", "left_anti")
+    # Spark's reader wants the paths: three names for each delivery that is not loaded yet.
+    store = Store(spark, root)
+    store.create_log()
+    names = complete.join(store.log().select("batch_id"), "batch_id", "left_anti").select(*columns).collect()
     rows = {}
-    for spec, file_column in zip(FILES, ("users_file", "products_file", "orders_file")):
-        cells = read_text_cells(spark, f"{landing.rstrip('/')}/{spec.table}_*", spec)
-        rows[spec.rows] = attach_batches(cells, deliveries, file_column).withColumn("line_no", F.lit(None).cast("int"))
-    delivered = Delivered(deliveries=deliveries, **rows)
-    return load_deliveries(spark, delivered, root)
+    for spec, column in zip(FILES, columns):
+        paths = sorted({f"{folder}/{r[column]}" for r in names if r[column] is not None})
+        if paths:
+            cells = read_text_cells(spark, paths, spec)
+        else:
+            cells = spark.createDataFrame([], ", ".join(f"{c} string" for c in (*spec.cells, "file_name")))
+        rows[spec.rows] = attach_batches(cells, complete, column).withColumn("line_no", F.lit(None).cast("int"))
+    return load_deliveries(spark, Delivered(deliveries=complete, **rows), root)
 
 
 __all__ = [
