@@ -382,12 +382,12 @@ def evaluate(
     else:
         stored = relevant_stored_keys(store, holds)
     rules = rule_violations(c.users, c.products, ["batch_id"]).persist()
-    states = _materialise(initial_states(batches, holds, stored, rules), cut=False)
+    first = _materialise(initial_states(batches, holds, stored, rules), cut=False)
     if isolated:
-        states = states.select("batch_id", "pos", F.when(F.col("state") == "U", "L").otherwise("F").alias("state"))
+        states = first.select("batch_id", "pos", F.when(F.col("state") == "U", "L").otherwise("F").alias("state"))
     else:
-        states = settle(holds.select(*KEY, "batch_id", "pos"), states)
-    return Evaluation(v, c, holds, stored, rules, states, (rules,))
+        states = settle(holds.select(*KEY, "batch_id", "pos"), first)
+    return Evaluation(v, c, holds, stored, rules, states, (rules, first))
 
 
 def _evaluate_stored_parents(delivered: Delivered, store: Store, batches: DataFrame) -> Evaluation:
@@ -404,16 +404,16 @@ def _evaluate_stored_parents(delivered: Delivered, store: Store, batches: DataFr
     fixed_holds = key_counts(users, products, fixed_orders, ["batch_id"]).join(batches, "batch_id").persist()
     stored = relevant_stored_keys(store, fixed_holds)
     rules = rule_violations(users, products, ["batch_id"]).persist()
-    states = _materialise(initial_states(batches, fixed_holds, stored, rules), cut=False)
+    first = _materialise(initial_states(batches, fixed_holds, stored, rules), cut=False)
     stored_ids = store.table("orders").select("id").join(cond.orders.select("id"), "id", "left_semi")
     states, valid_conditional = settle_with_parents(
-        fixed_holds.select(*KEY, "batch_id", "pos"), states, cond, stored_ids, _materialise
+        fixed_holds.select(*KEY, "batch_id", "pos"), first, cond, stored_ids, _materialise
     )
     orders = fixed_orders.unionByName(valid_conditional).persist()
     c = Candidates(users, products, orders)
     holds = key_counts(users, products, orders, ["batch_id"]).join(batches, "batch_id").persist()
     stored = relevant_stored_keys(store, holds)
-    return Evaluation(v, c, holds, stored, rules, states, (fixed_orders, cond.orders, fixed_holds, rules))
+    return Evaluation(v, c, holds, stored, rules, states, (fixed_orders, cond.orders, fixed_holds, rules, first))
 
 
 def stored_form(e: Evaluation) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -481,9 +481,11 @@ def load_deliveries(
     run_id = run_id or uuid.uuid4().hex
     positions = arrival_positions(delivered.deliveries)
     pending = positions.join(store.log().select("batch_id"), "batch_id", "left_anti").persist()
-    if pending.count() > 0:
-        load_once(spark, delivered, store, pending, parents, run_id, isolated, before_commit)
-    pending.unpersist()
+    try:
+        if pending.count() > 0:
+            load_once(spark, delivered, store, pending, parents, run_id, isolated, before_commit)
+    finally:
+        pending.unpersist()
     return load_statuses(store, delivered.deliveries)
 
 

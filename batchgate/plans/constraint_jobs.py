@@ -34,8 +34,13 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique_email(spark: SparkSession, folder: str) -> DataFrame:
-    keys = _keys(validation(spark, folder))
-    return keys.filter((F.col("constraint_name") == "email_unique") & (F.col("n_rows") >= 2)).select(*OUT)
+    """Emails that two or more valid user rows carry; only the users' lines are read."""
+    emails = validation(spark, folder).users_valid.groupBy(F.col("email").alias("row_key"))
+    return (
+        emails.agg(F.count(F.lit(1)).alias("n_rows"))
+        .filter("n_rows >= 2")
+        .select(F.lit("users").alias("table_name"), F.lit("email_unique").alias("constraint_name"), "row_key", "n_rows")
+    )
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

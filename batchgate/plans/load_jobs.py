@@ -223,15 +223,21 @@ __all__ = [
 
 
 def jdbc_append(
-    spark: SparkSession, folder: str, url: str | None = None, properties: dict[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+    connections: int = 8,
 ) -> DataFrame:
     """Append the stored tables to database tables users, products and orders.
 
     ``url`` names the database; without one an embedded in-memory Derby
     database inside this Spark application is used, which only this process
     sees (a local check of the delivery path, not a deployment target).
-    Returns (table_name, n_rows) with the rows appended, confirmed by reading
-    the database tables back. Appends are per partition, not atomic.
+    Missing tables are created, existing ones keep their rows. At most
+    ``connections`` tasks write at a time. Returns (table_name, n_rows) with
+    the rows appended, confirmed by counting the database tables before and
+    after. Appends are per partition, not atomic.
     """
     import uuid
 
@@ -244,10 +250,12 @@ def jdbc_append(
     props = dict(properties or {})
     counts = []
     for name in ("users", "products", "orders"):
-        sent = append_table(store.table(name), url, name, props)
-        stored = spark.read.jdbc(url, name, properties=props).count()
-        if stored != sent:
-            raise RuntimeError(f"{name}: {sent} rows appended but {stored} found")
+        append_table(store.table(name).limit(0), url, name, props)  # creates a missing table
+        before = spark.read.jdbc(url, name, properties=props).count()
+        sent = append_table(store.table(name), url, name, props, partitions=connections)
+        added = spark.read.jdbc(url, name, properties=props).count() - before
+        if added < sent:
+            raise RuntimeError(f"{name}: {sent} rows appended but only {added} found")
         counts.append((name, sent))
     return spark.createDataFrame(counts, "table_name string, n_rows long")
 

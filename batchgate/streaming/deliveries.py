@@ -26,7 +26,7 @@ from batchgate.operators.store import Store, committed_rows, write_attempt
 from batchgate.sources.delivered import Delivered
 from batchgate.tables import DELIVERIES_SCHEMA
 
-MICROS_PER_HOUR = 3_600_000_000
+CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 # Schemas of the side outputs, so they read back even before any row lands.
 SPEND_SCHEMA = (
@@ -51,13 +51,19 @@ def manifest_stream(spark: SparkSession, manifests: str, max_files: int | None =
 
 
 def rows_for(rows: Delivered, arrived: DataFrame) -> Delivered:
-    """The arrived deliveries with the lines of their files."""
-    ids = arrived.select("batch_id")
+    """The arrived deliveries with the lines of their files.
+
+    The ids, one per manifest file of the micro-batch, go into the filter as
+    values. So the scans skip the folders of other deliveries where the lines
+    are partitioned by batch_id, and row groups without these ids elsewhere.
+    """
+    arrived_ids = [r["batch_id"] for r in arrived.select("batch_id").distinct().collect()]
+    theirs = F.col("batch_id").isin(arrived_ids)
     return Delivered(
         deliveries=arrived,
-        user_rows=rows.user_rows.join(ids, "batch_id", "left_semi"),
-        product_rows=rows.product_rows.join(ids, "batch_id", "left_semi"),
-        order_rows=rows.order_rows.join(ids, "batch_id", "left_semi"),
+        user_rows=rows.user_rows.filter(theirs),
+        product_rows=rows.product_rows.filter(theirs),
+        order_rows=rows.order_rows.filter(theirs),
     )
 
 
@@ -160,13 +166,21 @@ def start_lines_by_sent_hour(
     def handle(updated: DataFrame, epoch: int) -> None:
         updated.write.mode("append").parquet(f"{out}/epoch={epoch}/attempt={uuid.uuid4().hex[:12]}")
 
-    return (
-        arrivals.writeStream.queryName("batchgate_lines_by_sent_hour")
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handle)
-        .start()
-    )
+    # Queries that may chain stateful steps judge lateness one micro-batch behind the watermark, which
+    # would let late deliveries in while others wait. This one has a single such step. A query keeps
+    # the settings it starts with, so the session gets its own back.
+    before = spark.conf.get(CHAINED_STATE)
+    spark.conf.set(CHAINED_STATE, "false")
+    try:
+        return (
+            arrivals.writeStream.queryName("batchgate_lines_by_sent_hour")
+            .outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(handle)
+            .start()
+        )
+    finally:
+        spark.conf.set(CHAINED_STATE, before)
 
 
 def current_hours(spark: SparkSession, out: str) -> DataFrame:

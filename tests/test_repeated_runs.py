@@ -1,12 +1,16 @@
 """What a second run must keep from the first. The files and rows are made up for the tests."""
 
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
+from batchgate.operators.audits import price_rounding_audit
+from batchgate.operators.load import load_deliveries
 from batchgate.operators.store import Store
 from batchgate.plans.audit_jobs import merge_current_users
-from batchgate.plans.load_jobs import load_landing_folder, run_loader
+from batchgate.plans.load_jobs import jdbc_append, load_landing_folder, run_loader
 from batchgate.plans.view_jobs import publish_views_from
+from batchgate.sources.delivered import read_delivered
 
 DELIVERIES = (
     "batch_id long, origin string, sent_at timestamp, received_at timestamp, "
@@ -59,6 +63,29 @@ def test_merging_one_day_keeps_the_users_of_others(spark, scratch):
     assert sorted((r.id, r.name) for r in merged.collect()) == [(1, "Ann"), (2, "Bea")]
 
 
+def test_a_second_database_append_adds_to_the_first(spark, data_dir):
+    url = "jdbc:derby:memory:appended_twice;create=true"
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    first, second = (
+        {r.table_name: r.n_rows for r in jdbc_append(spark, str(data_dir / "sf0.001"), url, driver).collect()}
+        for _ in range(2)
+    )
+    assert first == second
+    assert spark.read.jdbc(url, "users", properties=driver).count() == 2 * first["users"]
+
+
+def test_a_load_leaves_nothing_cached(spark, data_dir, scratch):
+    spark.catalog.clearCache()
+    load_deliveries(spark, read_delivered(spark, str(data_dir / "sf0.001")), f"{scratch}/store")
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_price_differences_are_exact(spark):
+    stored = spark.createDataFrame([(1, "Pen", Decimal("1.00"), 1)], "id int, name string, price decimal(12,2), batch_id long")
+    text = spark.createDataFrame([(1, 1, "1.003456789012345678")], "id int, batch_id long, price_text string")
+    assert [r.difference for r in price_rounding_audit(stored, text).collect()] == [Decimal("-0.003456789012345678")]
+
+
 def test_a_script_run_twice_names_the_same_views(spark, scratch):
     script = Path(scratch) / "views.sql"
     script.write_text("-- create view not_this\nCREATE OR REPLACE TEMPORARY VIEW cheap AS SELECT * FROM products WHERE price < 9;\n")
