@@ -82,18 +82,20 @@ class Candidates:
 
 
 def stored_parent_flags(orders: DataFrame, positions: DataFrame, store: Store) -> DataFrame:
-    """Add has_stored_user / has_stored_product: the parent is stored by an earlier delivery."""
+    """Add has_stored_user / has_stored_product: the parent is stored by an earlier delivery.
+
+    A stored delivery that ``positions`` doesn't list came with an earlier run, so it is earlier.
+    """
     out = orders.join(positions, "batch_id")
     for table, col, flag in (("users", "user_id", "has_stored_user"), ("products", "product_id", "has_stored_product")):
         parents = (
             store.table(table)
             .select(F.col("id").alias(col), F.col("batch_id").alias("parent_batch"))
-            .join(positions.withColumnRenamed("batch_id", "parent_batch").withColumnRenamed("pos", "parent_pos"), "parent_batch")
-            .drop("parent_batch")
+            .join(positions.withColumnRenamed("batch_id", "parent_batch").withColumnRenamed("pos", "parent_pos"), "parent_batch", "left")
         )
         out = out.join(parents, col, "left").withColumn(
-            flag, F.coalesce(F.col("parent_pos") < F.col("pos"), F.lit(False))
-        ).drop("parent_pos")
+            flag, F.col("parent_batch").isNotNull() & F.coalesce(F.col("parent_pos") < F.col("pos"), F.lit(True))
+        ).drop("parent_batch", "parent_pos")
     return out.drop("pos")
 
 

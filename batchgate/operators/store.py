@@ -45,6 +45,22 @@ class Store:
         path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
+    def _holds_deliveries(self, name: str) -> bool:
+        """True when rows of some delivery were written.
+
+        Spark learns a table's partition columns from its folders. A table read
+        before it has any would break once a load writes its first rows.
+        """
+        if not self._exists(name):
+            return False
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        entries = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatusIterator(path)
+        while entries.hasNext():
+            if entries.next().getPath().getName().startswith(f"{ATTEMPT[0]}="):
+                return True
+        return False
+
     def exists(self) -> bool:
         """True when the log exists."""
         return self._exists("load_log")
@@ -77,7 +93,7 @@ class Store:
     def raw(self, name: str) -> DataFrame:
         """Every written row with its run_id, committed or not (empty before the first write)."""
         schema = with_run_id(STORED_SCHEMAS[name])
-        if not self._exists(name):
+        if not self._holds_deliveries(name):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 

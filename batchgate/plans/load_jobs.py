@@ -25,6 +25,11 @@ from batchgate.sources.csv_files import attach_batches, read_text_cells
 from batchgate.sources.delivered import Delivered, read_delivered
 from batchgate.tables import FILES
 
+#: The columns of a delivery made here. received_at is filled in when it starts.
+_DELIVERY = (
+    "batch_id long, origin string, sent_at timestamp, received_at timestamp, "
+    "users_file string, products_file string, orders_file string"
+)
 
 
 def load_all_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,6 +125,52 @@ def load_run(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _delivery_now(spark: SparkSession, batch_id: int, *files: str | None) -> DataFrame:
+    """One delivery, received now, with the names of its three files."""
+    return spark.createDataFrame([(batch_id, None, None, None, *files)], _DELIVERY).withColumn(
+        "received_at", F.current_timestamp()
+    )
+
+
+def load_tables(
+    spark: SparkSession,
+    root: str,
+    *,
+    users: DataFrame | None = None,
+    products: DataFrame | None = None,
+    orders: DataFrame | None = None,
+    batch_id: int | None = None,
+) -> DataFrame:
+    """Load DataFrames that the caller already has, together as one delivery.
+
+    They have the columns of the delivered files (others are ignored), typed or
+    as text, and pass the same rules. Orders may name users and products of the
+    same call or of earlier ones, so the tables can also be loaded one by one.
+    If there is no row at all, nothing is stored or logged. Every call is a
+    delivery of its own; give a ``batch_id`` to make a repeated call load
+    nothing twice. Returns the delivery's status row, if it has one.
+    """
+    if batch_id is None:
+        batch_id = time.time_ns()
+    given = {"users": users, "products": products, "orders": orders}
+    deliveries = _delivery_now(spark, batch_id, None, None, None)
+    if all(df is None or df.isEmpty() for df in given.values()):
+        store = Store(spark, root)
+        store.create_log()
+        return load_statuses(store, deliveries)
+    rows = {}
+    for spec in FILES:
+        df = given[spec.table]
+        if df is None:
+            df = spark.createDataFrame([], spec.text_schema())
+        rows[spec.rows] = df.select(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(None).cast("int").alias("line_no"),
+            *[F.col(c).cast("string").alias(c) for c in spec.cells],
+        )
+    return load_deliveries(spark, Delivered(deliveries=deliveries, **rows), root, STORED_PARENTS)
+
+
 def run_loader(
     spark: SparkSession,
     users_path: str,
@@ -147,12 +198,7 @@ def run_loader(
     store = Store(spark, root)
     if create_tables:
         store.create()
-    deliveries = spark.createDataFrame(
-        [(batch_id, None, None, None, PurePosixPath(users_path).name, PurePosixPath(products_path).name,
-          PurePosixPath(orders_path).name)],
-        "batch_id long, origin string, sent_at timestamp, received_at timestamp, "
-        "users_file string, products_file string, orders_file string",
-    ).withColumn("received_at", F.current_timestamp())
+    deliveries = _delivery_now(spark, batch_id, *[PurePosixPath(p).name for p in (users_path, products_path, orders_path)])
     rows = {}
     for spec, path in zip(FILES, (users_path, products_path, orders_path)):
         cells = read_text_cells(spark, path, spec).withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -214,6 +260,7 @@ __all__ = [
     "load_batches_known_parents",
     "load_landing_folder",
     "load_run",
+    "load_tables",
     "reload_same_batch",
     "run_loader",
     "stored_orders",

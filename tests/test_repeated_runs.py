@@ -8,7 +8,7 @@ from batchgate.operators.audits import price_rounding_audit
 from batchgate.operators.load import load_deliveries
 from batchgate.operators.store import Store
 from batchgate.plans.audit_jobs import merge_current_users
-from batchgate.plans.load_jobs import jdbc_append, load_landing_folder, run_loader
+from batchgate.plans.load_jobs import jdbc_append, load_landing_folder, load_tables, run_loader
 from batchgate.plans.view_jobs import publish_views_from
 from batchgate.sources.delivered import read_delivered
 
@@ -42,6 +42,25 @@ def test_each_loader_run_stores_its_own_files(spark, scratch):
     assert sorted(r.id for r in Store(spark, f"{scratch}/store").table("users").collect()) == [1, 2]
 
 
+def test_tables_load_one_by_one(spark, scratch):
+    root = f"{scratch}/store"
+    users = spark.createDataFrame([(1, "Ann", "ann@example.com"), (2, "Ben", "ben@example.com")], "id long, name string, email string")
+    products = spark.createDataFrame([(10, "Pen", 10.0), (20, "Ink", 15.555)], "id int, name string, price double")
+    orders = spark.createDataFrame(
+        [(100, 1, 10, 2, "a"), (200, 2, 20, 1, "b"), (300, 9, 20, 1, "no such user")],
+        "id int, user_id int, product_id int, quantity int, note string",
+    )
+    for tables in ({"users": users}, {"products": products}, {"orders": orders}):
+        assert [r.status for r in load_tables(spark, root, **tables).collect()] == ["loaded"]
+    store = Store(spark, root)
+    assert sorted(r.email for r in store.table("users").collect()) == ["ann@example.com", "ben@example.com"]
+    assert sorted(r.price for r in store.table("products").collect()) == [Decimal("10.00"), Decimal("15.56")]
+    assert sorted((r.id, r.user_id, r.quantity) for r in store.table("orders").collect()) == [(100, 1, 2), (200, 2, 1)]
+    assert load_tables(spark, root, users=users.limit(0)).isEmpty()
+    assert store.log().count() == 3
+    assert [r.status for r in load_tables(spark, root, users=users).collect()] == ["failed"]  # the ids are taken
+
+
 def test_a_delivery_waits_for_all_its_files(spark, scratch):
     landing = Path(scratch) / "in"
     write_files(landing, 1)
