@@ -1,14 +1,14 @@
 """Removing runs of lines that repeat across a corpus.
 
-A hash that rolls over the hashes of a line and the two before it decides whether a chunk
-ends there. So the same lines are cut into the same chunks wherever they stand, and lines
-added before them shift nothing. Chunks of several lines are looked for by hash, and those
-found twice are compared byte by byte.
+Every two neighbouring lines are a chunk, so a run of two lines or more consists of whole
+chunks wherever it begins and ends. Chunks are looked for by a short hash, and those found
+twice are compared by a cryptographic digest of their bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -20,38 +20,29 @@ from batchgate.llm.spans import with_spans
 from batchgate.llm.storage import stored
 from batchgate.llm.text_arrays import Block, blocks, hash_ranges
 
-ROLLING_LINES = 3
-#: A chunk has so many lines on average.
-MEAN_LINES = 4
+DIGEST_BYTES = 16
 
 
 def _chunks(block: Block) -> tuple[np.ndarray, ...]:
-    """Text, first byte, end and hash of each chunk of two lines or more."""
+    """Text, first byte, end and hash of every two neighbouring lines."""
     after = np.flatnonzero(block.data == 0x0A) + 1
     filled = np.diff(block.offsets) > 0
     starts = np.unique(np.concatenate([block.offsets[:-1][filled], after[after < len(block.data)]]))
     ends = np.append(starts[1:], len(block.data))[: len(starts)]
     text = np.searchsorted(block.offsets, starts, "right") - 1
+    begin = np.flatnonzero(text[1:] == text[:-1])
     # A last line has no line feed but is the same line.
-    lines = hash_ranges(block.data, starts, ends - (block.data[ends - 1] == 0x0A))
-    n = np.arange(len(lines))
-    first = np.searchsorted(text, text)
-    rolling = hash_ranges(lines, np.maximum(first, n - ROLLING_LINES + 1), n + 1)
-    cut = (rolling % np.uint64(MEAN_LINES) == 0) | np.append(text[1:] != text[:-1], True)[: len(n)]
-    last = np.flatnonzero(cut)
-    begin = np.append(0, last[:-1] + 1)[: len(last)]
-    several = last > begin
-    begin, last = begin[several], last[several]
-    stop = ends[last] - (block.data[ends[last] - 1] == 0x0A)
+    stop = ends[begin + 1] - (block.data[ends[begin + 1] - 1] == 0x0A)
     return text[begin], starts[begin], stop, hash_ranges(block.data, starts[begin], stop)
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_lines, n_removed (lines) and text, without repeated chunks.
+    """One row per document: doc_id, n_lines, n_removed (lines) and text, without repeated runs of lines.
 
-    Of equal chunks of two lines or more, the one in the smallest doc_id stays, and there the
-    first. Null texts count as empty, which have no lines. Rows that repeat a doc_id count as one
-    document and lose the same chunks. An empty table gives an empty result; other columns are ignored.
+    A line goes if it and a neighbour stand together in a document of a smaller doc_id, or
+    further up in the same one. Null texts count as empty, which have no lines. Rows that repeat
+    a doc_id count as one document and lose the same lines. An empty table gives an empty result;
+    other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
@@ -64,7 +55,7 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     often = texts.select("text").mapInArrow(hashes, "chunk long, n long").groupBy("chunk").agg(F.sum("n").alias("n")).where("n > 1")
     repeated = docs.sparkSession.sparkContext.broadcast(fetched(stored(bitmap(often.select(slot_of(F.col("chunk")).alias("slot"))), "chunks")))
 
-    def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"]
             for block in blocks(batch["text"]):
@@ -75,14 +66,14 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
                     "doc_id": ids.take(pa.array(block.first + text)),
                     "begin": begin - block.offsets[text],
                     "end": end - block.offsets[text],
-                    "body": pa.array([block.data[a:b].tobytes() for a, b in zip(begin, end)], pa.binary()),
+                    "digest": pa.array([blake2b(block.data[a:b], digest_size=DIGEST_BYTES).digest() for a, b in zip(begin, end)], pa.binary()),
                 })
 
-    found = stored(texts.mapInArrow(bodies, "doc_id long, begin long, end long, body binary"), "bodies")
-    # Equal bodies are equal bytes: the comparison behind the hash.
-    firsts = stored(found.groupBy("body").agg(F.min(F.struct("doc_id", "begin")).alias("stays"), F.count("*").alias("n")).where("n > 1").drop("n"), "firsts")
-    later = F.struct("doc_id", "begin") != F.col("stays")
-    spans = found.join(firsts, "body").where(later).select("doc_id", "begin", "end").distinct()
+    found = stored(texts.mapInArrow(digests, "doc_id long, begin long, end long, digest binary"), "digests")
+    firsts = stored(found.groupBy("digest").agg(F.min(F.struct("doc_id", "begin", "end")).alias("stays"), F.count("*").alias("n")).where("n > 1").drop("n"), "firsts")
+    # Lines that repeat themselves don't remove the first two of them.
+    later = ~F.col("doc_id").eqNullSafe(F.col("stays.doc_id")) | (F.col("begin") > F.col("stays.end"))
+    spans = found.join(firsts, "digest").where(later).select("doc_id", "begin", "end").distinct()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,6 +83,9 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
                 lines.append(data.count(b"\n") + 1 if data else 0)
                 at, parts, gone = 0, [], 0
                 for begin, end in sorted((s["begin"], s["end"]) for s in spans or []):
+                    if end < at:
+                        continue
+                    begin = max(begin, at)
                     parts.append(data[at:begin])
                     gone += data.count(b"\n", begin, end) + 1
                     at = end + 1
