@@ -36,6 +36,7 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
+_ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -62,13 +63,32 @@ class Element:
     text: list[str] = field(default_factory=list)
 
 
-def _opened(parent: Element, tag: str, more: str) -> Element:
-    names = sorted({w for value in _NAMES.findall(more) for w in _WORD.findall(value.lower())}) if more else []
+def _wraps_article(page: str, at: int, tag: str) -> bool:
+    """Whether an article begins before the element ends whose content starts at ``at``."""
+    article = _ARTICLE.search(page, at)
+    if not article:
+        return False
+    depth = 1
+    for found in re.finditer(rf"<(/?){re.escape(tag)}(?=[\s/>])", page[at : article.start()], re.I):
+        depth += -1 if found[1] else 1
+        if not depth:
+            return False
+    return True
+
+
+def _opened(parent: Element, tag: str, more: str, page: str, at: int, article_seen: bool) -> Element:
+    values = [value.strip("\"'").lower() for value in _NAMES.findall(more)] if more else []
+    names = sorted({w for value in values for w in _WORD.findall(value)})
     style = f"{tag}.{'.'.join(names)}" if names else tag
     parent.children.append(style)
     article = parent.article or tag in ARTICLE
-    head = (tag == "header" or "header" in names) and not article
-    frame = parent.frame or tag in FRAME_TAGS or head or (tag not in ARTICLE and tag != "body" and not FRAME_NAMES.isdisjoint(names))
+    frame = parent.frame or tag in FRAME_TAGS or (tag == "header" and not article)
+    if values and not frame and tag not in ARTICLE and tag != "body":
+        # Whole names only: "has-sidebar" is no sidebar.
+        whole = {name for value in values for name in value.split()}
+        frame = not FRAME_NAMES.isdisjoint(whole) or ("header" in whole and not article)
+        # What holds the page's article is no frame; further articles there are comments or teasers.
+        frame = frame and (article_seen or not _wraps_article(page, at, tag))
     return Element(tag, xxh3_64_intdigest(style, parent.path & 0xFFFFFFFF) >> 1, article, frame, parent.dull and not article)
 
 
@@ -76,6 +96,7 @@ def read_page(page: str, unimportant: frozenset[int] = frozenset(), nodes: list
     """The blocks of text outside the frame; ``nodes`` gets the elements that the site's tree is made of."""
     root = Element("", 0, False, False)
     stack, blocks, block, at = [root], [], [], 0
+    article_seen = False
 
     def end_block() -> None:
         if block:
@@ -122,7 +143,8 @@ def read_page(page: str, unimportant: frozenset[int] = frozenset(), nodes: list
             if stack[i].tag not in INLINE and stack[i].tag != "p":
                 break
         if tag not in VOID:
-            element = _opened(stack[-1], tag, token["more"])
+            element = _opened(stack[-1], tag, token["more"], page, at, article_seen)
+            article_seen = article_seen or (element.article and not element.frame)
             element.dull = element.dull or (element.path in unimportant and not element.article)
             stack.append(element)
     put(page[at:])
