@@ -12,8 +12,11 @@ from batchgate.llm.line_chunks import without_repeated_chunks
 from batchgate.llm.near_duplicates import near_duplicates
 from batchgate.llm.perplexity import perplexity_quality
 from batchgate.llm.repeated_passages import without_repeated_passages
+from batchgate.llm.sharding import shard_documents
 from batchgate.llm.source_mixing import mix_sources
 from batchgate.llm.token_counts import token_counts
+from batchgate.llm.vector_codes import compress_vectors
+from batchgate.llm.whitening import whiten
 from batchgate.llm.word_bpe import encode_texts
 
 #: One document in so many is kept out of what the language model learns from.
@@ -77,3 +80,20 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_line_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without runs of lines that an earlier one has."""
     return without_repeated_chunks(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the eight directions in which they vary most, in standard deviations."""
+    found = whiten(_table(spark, folder, "embeddings"))
+    # At some number of vectors, the largest exact squares no longer fit a long.
+    return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of each document, now and with one more shard."""
+    return shard_documents(_table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as eight codebook entries, and how far off that is."""
+    return compress_vectors(_table(spark, folder, "embeddings"))
