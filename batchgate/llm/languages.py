@@ -150,6 +150,36 @@ def _has_letter(block: Block) -> np.ndarray:
     return found
 
 
+def _judged(model: LanguageModel, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The index of each text's language, -1 where it has none, and the language's share of the text."""
+    words, n = block.words(), max(len(model.languages), 1)
+    size = np.zeros((len(block), n))
+    if model.languages and len(words.starts):
+        cell = words.texts() * n + model.of_words(block, words)
+        size = np.bincount(cell, words.ends - words.starts, len(block) * n).reshape(-1, n)
+    known = _has_letter(block) & (size.sum(1) > 0)
+    top = size.argmax(1)
+    score = size[np.arange(len(block)), top] / np.maximum(size.sum(1), 1)
+    return np.where(known, top, -1), np.where(known, score, 0.0)
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows, with all their columns, whose text has a language.
+
+    Null texts and those without a letter have none. If no language was learned, every other text stays.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            for block in blocks(batch["text"], BLOCK_BYTES):
+                stays = _judged(model, block)[0] >= 0 if model.languages else _has_letter(block)
+                yield batch.slice(block.first, len(block)).filter(pa.array(stays))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per document: doc_id, lang_pred and score.
 
@@ -165,18 +195,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
             for block in blocks(batch["text"], BLOCK_BYTES):
-                words, n = block.words(), max(len(model.languages), 1)
-                size = np.zeros((len(block), n))
-                if model.languages and len(words.starts):
-                    cell = words.texts() * n + model.of_words(block, words)
-                    size = np.bincount(cell, words.ends - words.starts, len(block) * n).reshape(-1, n)
-                known = _has_letter(block) & (size.sum(1) > 0)
-                top = size.argmax(1)
-                score = size[np.arange(len(block)), top] / np.maximum(size.sum(1), 1)
+                found, score = _judged(model, block)
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"][block.first : block.first + len(block)],
-                    "lang_pred": pa.array(names[np.where(known, top, -1)], pa.string()),
-                    "score": np.where(known, score, 0.0),
+                    "lang_pred": pa.array(names[found], pa.string()),
+                    "score": score,
                 })
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(identify, "doc_id long, lang_pred string, score double")

@@ -177,6 +177,10 @@ class TextCodec:
         self.known.update({chunk: b"".join(map(ids, pieces)) for chunk, pieces in new.items() if pieces != [chunk]})
         return [b"".join(map(ids, own)) for own in chunks]
 
+    def forget(self) -> None:
+        """Give back the memory of remembered words."""
+        self.known, self.words.apart = {}, {}
+
     def decode(self, ids: bytes) -> str:
         """The text of some ids. This kind of vocabulary keeps word ends and sets blanks between tokens."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -197,17 +201,21 @@ def encode_texts(docs: DataFrame, vocabulary: str, folder: str | None = None, id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = os.path.join(folder or os.environ["TOKENIZER_DIR"], vocabulary)
         codec = _codecs.get(path) or _codecs.setdefault(path, TextCodec(path))
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                encoded = codec.encode([t or "" for t in part["text"].to_pylist()])
-                columns = {
-                    "doc_id": part["doc_id"],
-                    "n_tokens": pa.array([len(x) // 4 for x in encoded], pa.int64()),
-                    "ids_sha256": [sha256(x).hexdigest() for x in encoded],
-                    "decoded_sha256": [sha256(codec.decode(x).encode()).hexdigest() for x in encoded],
-                }
-                yield pa.record_batch(columns | ({"ids": pa.array(encoded, pa.binary())} if ids else {}))
+        try:
+            for batch in batches:
+                for at in range(0, len(batch), TEXTS_AT_ONCE):
+                    part = batch.slice(at, TEXTS_AT_ONCE)
+                    encoded = codec.encode([t or "" for t in part["text"].to_pylist()])
+                    columns = {
+                        "doc_id": part["doc_id"],
+                        "n_tokens": pa.array([len(x) // 4 for x in encoded], pa.int64()),
+                        "ids_sha256": [sha256(x).hexdigest() for x in encoded],
+                        "decoded_sha256": [sha256(codec.decode(x).encode()).hexdigest() for x in encoded],
+                    }
+                    yield pa.record_batch(columns | ({"ids": pa.array(encoded, pa.binary())} if ids else {}))
+        finally:
+            # The worker goes on to other tasks, which need the memory.
+            codec.forget()
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids binary" * ids
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
