@@ -9,6 +9,7 @@ from batchgate.functions.cells import (
     plain_key,
     price_to_decimal,
     store_text,
+    whole_number,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "plain_key",
     "price_to_decimal",
     "store_text",
+    "whole_number",
 ]

@@ -45,6 +45,12 @@ def parse_int_cell(col: str | Column) -> Column:
     return F.when(c.rlike(_INT_CELL), c.try_cast("int"))
 
 
+def whole_number(col: str | Column) -> Column:
+    """A number of any type as int, or null when it is not whole or needs more than 32 bits."""
+    c = _c(col)
+    return F.when(c == F.floor(c), c.try_cast("int"))
+
+
 def parse_price_cell(col: str | Column) -> Column:
     """Parse a price cell to the nearest double, or null when it is not a number.
 

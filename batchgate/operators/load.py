@@ -190,6 +190,12 @@ def rule_violations(users: DataFrame, products: DataFrame, by: list[str]) -> Dat
     )
 
 
+def all_violations(users: DataFrame, products: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Rule violations of the rows, and those the caller knows of."""
+    found = rule_violations(users, products, ["batch_id"])
+    return found if known is None else found.unionByName(known)
+
+
 def _materialise(df: DataFrame, cut: bool) -> DataFrame:
     """Persist a small table, or checkpoint it to cut lineage.
 
@@ -366,24 +372,38 @@ def evaluate(
     batches: DataFrame,
     parents: str = SAME_BATCH,
     isolated: bool = False,
+    known_violations: DataFrame | None = None,
 ) -> Evaluation:
     """Decide the deliveries in ``batches`` (batch_id, pos) against ``store``.
 
     With ``isolated`` every delivery is judged alone, as if loaded into empty
     tables (``store`` may then be None). Otherwise deliveries of the set that
-    clash are settled in arrival order.
+    clash are settled in arrival order. ``known_violations`` (the columns of the
+    violations table) fail their deliveries beside what is found here.
     """
     if parents == STORED_PARENTS and store is not None and not isolated:
-        return _evaluate_stored_parents(delivered, store, batches)
+        return _evaluate_stored_parents(delivered, store, batches, known_violations)
     v = Validation(_restrict(delivered, batches))
     c = candidates(v, arrival_positions(delivered.deliveries), store, parents)
+    return evaluate_candidates(v, c, store, batches, isolated, known_violations)
+
+
+def evaluate_candidates(
+    v: Validation,
+    c: Candidates,
+    store: Store | None,
+    batches: DataFrame,
+    isolated: bool = False,
+    known_violations: DataFrame | None = None,
+) -> Evaluation:
+    """Decide deliveries whose valid rows are ``c``; ``evaluate`` says how."""
     c.persist()
     holds = key_counts(c.users, c.products, c.orders, ["batch_id"]).join(batches, "batch_id").persist()
     if store is None:
         stored = holds.sparkSession.createDataFrame([], "table_name string, constraint_name string, row_key string, n_stored long")
     else:
         stored = relevant_stored_keys(store, holds)
-    rules = rule_violations(c.users, c.products, ["batch_id"]).persist()
+    rules = all_violations(c.users, c.products, known_violations).persist()
     first = _materialise(initial_states(batches, holds, stored, rules), cut=False)
     if isolated:
         states = first.select("batch_id", "pos", F.when(F.col("state") == "U", "L").otherwise("F").alias("state"))
@@ -392,7 +412,9 @@ def evaluate(
     return Evaluation(v, c, holds, stored, rules, states, (rules, first))
 
 
-def _evaluate_stored_parents(delivered: Delivered, store: Store, batches: DataFrame) -> Evaluation:
+def _evaluate_stored_parents(
+    delivered: Delivered, store: Store, batches: DataFrame, known_violations: DataFrame | None = None
+) -> Evaluation:
     """``evaluate`` when orders may name parents stored by earlier deliveries."""
     v = Validation(_restrict(delivered, batches))
     users = v.users_valid.select("batch_id", "id", "name", "email").persist()
@@ -405,7 +427,7 @@ def _evaluate_stored_parents(delivered: Delivered, store: Store, batches: DataFr
     cond.orders.persist()
     fixed_holds = key_counts(users, products, fixed_orders, ["batch_id"]).join(batches, "batch_id").persist()
     stored = relevant_stored_keys(store, fixed_holds)
-    rules = rule_violations(users, products, ["batch_id"]).persist()
+    rules = all_violations(users, products, known_violations).persist()
     first = _materialise(initial_states(batches, fixed_holds, stored, rules), cut=False)
     stored_ids = store.table("orders").select("id").join(cond.orders.select("id"), "id", "left_semi")
     states, valid_conditional = settle_with_parents(
@@ -439,13 +461,14 @@ def load_once(
     run_id: str,
     isolated: bool = False,
     before_commit: Callable[[Evaluation, str], None] | None = None,
+    known_violations: DataFrame | None = None,
 ) -> None:
     """Decide, write and commit the deliveries in ``batches`` (batch_id, pos).
 
     ``before_commit`` may write side outputs of the same attempt (keyed by
     batch_id and run_id); they become visible with the commit.
     """
-    e = evaluate(delivered, None if isolated else store, batches, parents, isolated)
+    e = evaluate(delivered, None if isolated else store, batches, parents, isolated, known_violations)
     try:
         users, products, orders = stored_form(e)
         store.write("users", users, run_id)
@@ -467,6 +490,7 @@ def load_deliveries(
     run_id: str | None = None,
     isolated: bool = False,
     before_commit: Callable[[Evaluation, str], None] | None = None,
+    known_violations: DataFrame | None = None,
 ) -> DataFrame:
     """Load every delivery not yet in the log; return one status row per delivery.
 
@@ -476,7 +500,8 @@ def load_deliveries(
     call resumes an interrupted load and is a no-op on a finished one. With
     ``isolated`` each delivery is judged as its own run into empty tables
     (the deliveries' keys must then not overlap for the stored tables to
-    stay consistent, as with one delivery per root).
+    stay consistent, as with one delivery per root). ``known_violations`` fail
+    their deliveries beside what the checks find.
     """
     store = Store(spark, root)
     store.create_log()
@@ -485,7 +510,7 @@ def load_deliveries(
     pending = positions.join(store.log().select("batch_id"), "batch_id", "left_anti").persist()
     try:
         if pending.count() > 0:
-            load_once(spark, delivered, store, pending, parents, run_id, isolated, before_commit)
+            load_once(spark, delivered, store, pending, parents, run_id, isolated, before_commit, known_violations)
     finally:
         pending.unpersist()
     return load_statuses(store, delivered.deliveries)

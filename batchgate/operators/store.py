@@ -12,6 +12,17 @@ Readers semi-join every table with the log on (batch_id, run_id), so they
 see committed attempts only. An interrupted attempt leaves files under its
 own run_id that no log row names; they stay invisible and are never reused,
 so the store is append-only and a restart never has to delete anything.
+
+The log's statuses say what a row does:
+
+* ``loaded`` and ``failed`` decide a delivery;
+* ``added`` shows more rows of a delivery, stored after it was loaded;
+* ``withdrawn`` hides what the delivery stored under that run_id. A delivery
+  without a deciding row that still counts is pending again.
+
+One write appends all log rows of a change as one file, so readers see all of
+it or nothing. If two applications load the same delivery at the same time, both
+store the same rows, and only those of the smaller run_id are read.
 """
 
 from __future__ import annotations
@@ -25,6 +36,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from batchgate.tables import LOG_SCHEMA, STORED_SCHEMAS
 
 TABLES = ("users", "products", "orders")
+ADDED, WITHDRAWN = "added", "withdrawn"
 ATTEMPT = ["batch_id", "run_id"]
 
 
@@ -45,7 +57,7 @@ class Store:
         path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
-    def _holds_deliveries(self, name: str) -> bool:
+    def holds(self, name: str) -> bool:
         """True when rows of some delivery were written.
 
         Spark learns a table's partition columns from its folders. A table read
@@ -79,21 +91,32 @@ class Store:
                 ).parquet(self.path(name))
         self.create_log()
 
+    def _entries(self) -> DataFrame:
+        """The log's rows whose attempt was not withdrawn."""
+        entries = self.spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log"))
+        withdrawn = entries.filter(F.col("status") == WITHDRAWN).select(*ATTEMPT)
+        return entries.join(withdrawn, ATTEMPT, "left_anti")
+
     def log(self) -> DataFrame:
         """Every decided delivery: batch_id, status, stored row counts, run_id."""
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log"))
+        decided = self._entries().filter(F.col("status").isin("loaded", "failed"))
+        first = decided.groupBy("batch_id").agg(F.min_by(F.struct(*LOG_SCHEMA.fieldNames()), "run_id").alias("entry"))
+        return first.select("entry.*")
 
     def committed(self, status: str | None = "loaded") -> DataFrame:
-        """(batch_id, run_id) of committed attempts, of one status or all."""
-        log = self.log()
+        """(batch_id, run_id) of committed attempts, of one status or all; what was added counts as loaded."""
+        log = self.log().select(*ATTEMPT, "status")
+        if status == "failed":
+            return log.filter(F.col("status") == status).select(*ATTEMPT)
+        added = self._entries().filter(F.col("status") == ADDED).select(*ATTEMPT)
         if status is not None:
             log = log.filter(F.col("status") == status)
-        return log.select(*ATTEMPT)
+        return log.select(*ATTEMPT).unionByName(added)
 
     def raw(self, name: str) -> DataFrame:
         """Every written row with its run_id, committed or not (empty before the first write)."""
         schema = with_run_id(STORED_SCHEMAS[name])
-        if not self._holds_deliveries(name):
+        if not self.holds(name):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
@@ -120,8 +143,8 @@ class Store:
         )
 
     def commit(self, log_rows: DataFrame) -> None:
-        """Append log rows; a delivery becomes visible when its row lands."""
-        log_rows.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.path("load_log"))
+        """Append log rows, a few for each delivery, as one file; what they name becomes visible when it lands."""
+        log_rows.select(*LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.path("load_log"))
 
 
 def write_attempt(rows: DataFrame, path: str, run_id: str) -> None:
@@ -135,3 +158,12 @@ def write_attempt(rows: DataFrame, path: str, run_id: str) -> None:
 def committed_rows(store: Store, rows: DataFrame) -> DataFrame:
     """Side-output rows (with batch_id, run_id) of attempts the load log committed."""
     return rows.join(store.committed(None), ATTEMPT, "left_semi").drop("run_id")
+
+
+def log_entries(deliveries: DataFrame, status: str, run_id: str, **tables: DataFrame) -> DataFrame:
+    """Log rows of one run for ``deliveries`` (batch_id), with how many rows of each table they store."""
+    counted = deliveries.select("batch_id", *[F.lit(0).alias(f"n_{t}") for t in TABLES])
+    for name, rows in tables.items():
+        counted = counted.unionByName(rows.select("batch_id", *[F.lit(int(t == name)).alias(f"n_{t}") for t in TABLES]))
+    sums = [F.sum(f"n_{t}").alias(f"n_{t}") for t in TABLES]
+    return counted.groupBy("batch_id").agg(*sums).withColumns({"status": F.lit(status), "run_id": F.lit(run_id)})

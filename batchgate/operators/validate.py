@@ -22,8 +22,9 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, StringType
 
-from batchgate.functions import email_is_valid, parse_int_cell, parse_price_cell
+from batchgate.functions import email_is_valid, parse_int_cell, parse_price_cell, whole_number
 from batchgate.sources.delivered import Delivered
 from batchgate.tables import ORDERS, PRODUCTS, USERS, FileSpec
 
@@ -34,18 +35,38 @@ def parse_rows(rows: DataFrame, spec: FileSpec, keep: tuple[str, ...] = POSITION
     """Typed cells of every delivered line, unparsable cells as null.
 
     Integer cells become int; the products price becomes double; text cells
-    are copied exactly. ``cells`` keeps the original text cells in file order
+    are copied exactly. Columns that are numbers already are converted without
+    becoming text. ``cells`` keeps the original cells as text in file order
     for the quarantine; plans that do not read it prune it away.
     """
     cols: list[Column] = []
     for cell in spec.cells:
+        is_text = isinstance(rows.schema[cell].dataType, (StringType, NullType))
         if cell in spec.int_cells:
-            cols.append(parse_int_cell(cell).alias(cell))
+            cols.append((parse_int_cell(cell) if is_text else whole_number(cell)).alias(cell))
         elif spec is PRODUCTS and cell == "price":
-            cols.append(parse_price_cell(cell).alias(cell))
+            cols.append((parse_price_cell(cell) if is_text else F.col(cell).cast("double")).alias(cell))
         else:
-            cols.append(F.col(cell))
-    return rows.select(*cols, *keep, F.array(*[F.col(c) for c in spec.cells]).alias("cells"))
+            cols.append(F.col(cell).cast("string"))
+    return rows.select(*cols, *keep, F.array(*[F.col(c).cast("string") for c in spec.cells]).alias("cells"))
+
+
+def ids_beyond_32_bits(rows: DataFrame, spec: FileSpec) -> DataFrame:
+    """Violations of typed rows: whole numbers that the stored integers can't hold.
+
+    Text cells have none: a cell that is no 32-bit integer doesn't parse. Rows
+    with a null are incomplete and not looked at.
+    """
+    typed = [c for c in spec.int_cells if not isinstance(rows.schema[c].dataType, (StringType, NullType))]
+    wide = [F.when((F.col(c) == F.floor(c)) & F.col(c).try_cast("int").isNull(), F.col(c).cast("string")) for c in typed]
+    keys = F.array_compact(F.array(*wide)) if wide else F.array().cast("array<string>")
+    return (
+        rows.dropna(subset=list(spec.cells))
+        .select("batch_id", F.explode(keys).alias("row_key"))
+        .groupBy("batch_id", "row_key")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select("batch_id", F.lit(spec.table).alias("table_name"), F.lit("numeric_fit").alias("constraint_name"), "row_key", "n_rows")
+    )
 
 
 def is_complete(spec: FileSpec) -> Column:

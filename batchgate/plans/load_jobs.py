@@ -19,7 +19,7 @@ from batchgate.operators.load import (
     violations,
 )
 from batchgate.operators.store import Store
-from batchgate.operators.validate import Validation
+from batchgate.operators.validate import Validation, ids_beyond_32_bits
 from batchgate.plans.warehouse import fresh_dir, loaded_store
 from batchgate.sources.csv_files import attach_batches, read_text_cells
 from batchgate.sources.delivered import Delivered, read_delivered
@@ -143,12 +143,14 @@ def load_tables(
 ) -> DataFrame:
     """Load DataFrames that the caller already has, together as one delivery.
 
-    They have the columns of the delivered files (others are ignored), typed or
-    as text, and pass the same rules. Orders may name users and products of the
-    same call or of earlier ones, so the tables can also be loaded one by one.
-    If there is no row at all, nothing is stored or logged. Every call is a
-    delivery of its own; give a ``batch_id`` to make a repeated call load
-    nothing twice. Returns the delivery's status row, if it has one.
+    They have the columns of the delivered files (others are ignored) and pass
+    the same rules. Numbers of any type are taken as they are, text by the rules
+    for cells. An id or quantity that needs more than 32 bits fails the load.
+    Orders may name users and products of the same call or of earlier ones, so
+    the tables can also be loaded one by one. If there is no row at all, nothing
+    is stored or logged. Every call is a delivery of its own; give a ``batch_id``
+    to make a repeated call load nothing twice. Returns the delivery's status
+    row, if it has one.
     """
     if batch_id is None:
         batch_id = time.time_ns()
@@ -158,17 +160,17 @@ def load_tables(
         store = Store(spark, root)
         store.create_log()
         return load_statuses(store, deliveries)
-    rows = {}
+    rows, too_wide = {}, None
     for spec in FILES:
         df = given[spec.table]
         if df is None:
             df = spark.createDataFrame([], spec.text_schema())
         rows[spec.rows] = df.select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.lit(None).cast("int").alias("line_no"),
-            *[F.col(c).cast("string").alias(c) for c in spec.cells],
+            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(None).cast("int").alias("line_no"), *spec.cells
         )
-    return load_deliveries(spark, Delivered(deliveries=deliveries, **rows), root, STORED_PARENTS)
+        found = ids_beyond_32_bits(rows[spec.rows], spec)
+        too_wide = found if too_wide is None else too_wide.unionByName(found)
+    return load_deliveries(spark, Delivered(deliveries=deliveries, **rows), root, STORED_PARENTS, known_violations=too_wide)
 
 
 def run_loader(
