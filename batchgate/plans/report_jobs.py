@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgate.operators import approx, reports
+from batchgate.operators import approx, baskets, reports
 from batchgate.operators.counts import input_counts, validation_counts
 from batchgate.operators.load import load_statuses
 from batchgate.operators.store import Store
@@ -97,3 +97,9 @@ def approx_buyers_per_product(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Buyer id cells carrying more than 1% of all delivered order lines."""
     return approx.heavy_buyers(read_delivered(spark, folder).order_rows, 0.01)
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each stored product, the five others that most of its buyers also bought."""
+    store, _ = loaded_store(spark, folder)
+    return baskets.bought_together(store.table("orders"))
