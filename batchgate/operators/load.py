@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.functions import over_length, plain_key, price_to_decimal, store_text
+from batchgate.operators.addresses import contested, current_users, taken_emails
 from batchgate.operators.parents import settle_with_parents, split_orders
 from batchgate.operators.store import Store
 from batchgate.operators.validate import Validation
@@ -88,14 +89,16 @@ def stored_parent_flags(orders: DataFrame, positions: DataFrame, store: Store) -
     """
     out = orders.join(positions, "batch_id")
     for table, col, flag in (("users", "user_id", "has_stored_user"), ("products", "product_id", "has_stored_product")):
+        # A user who was delivered again has several rows; the first one counts.
         parents = (
             store.table(table)
-            .select(F.col("id").alias(col), F.col("batch_id").alias("parent_batch"))
-            .join(positions.withColumnRenamed("batch_id", "parent_batch").withColumnRenamed("pos", "parent_pos"), "parent_batch", "left")
+            .select(F.col("id").alias(col), "batch_id")
+            .join(positions.withColumnRenamed("pos", "parent_pos"), "batch_id", "left")
+            .groupBy(col)
+            .agg(F.min("parent_pos").alias("parent_pos"), F.max(F.col("parent_pos").isNull()).alias("unlisted"))
         )
-        out = out.join(parents, col, "left").withColumn(
-            flag, F.col("parent_batch").isNotNull() & F.coalesce(F.col("parent_pos") < F.col("pos"), F.lit(True))
-        ).drop("parent_batch", "parent_pos")
+        earlier = F.col("unlisted") | (F.col("parent_pos") < F.col("pos"))
+        out = out.join(parents, col, "left").withColumn(flag, F.coalesce(earlier, F.lit(False))).drop("parent_pos", "unlisted")
     return out.drop("pos")
 
 
@@ -317,8 +320,19 @@ class Evaluation:
     rules: DataFrame
     states: DataFrame  # batch_id, pos, state ('L' or 'F')
     extra: tuple[DataFrame, ...] = ()
+    replaced_emails: DataFrame | None = None  # contested users, where deliveries may replace users
 
     def violations(self) -> DataFrame:
+        if self.replaced_emails is not None:
+            failed = self.states.filter(F.col("state") == "F").select("batch_id")
+            own = self.holds.filter((F.col("table_name") == "users") & (F.col("n") >= 2)).join(failed, "batch_id", "left_semi")
+            others = self.holds.filter(F.col("table_name") != "users")
+            return (
+                violations_at_turn(others, self.stored, self.states, self.rules)
+                .unionByName(own.select("batch_id", *KEY, F.col("n").alias("n_rows")))
+                .unionByName(taken_emails(self.replaced_emails, self.states))
+                .groupBy("batch_id", *KEY).agg(F.max("n_rows").alias("n_rows"))
+            )
         return violations_at_turn(self.holds, self.stored, self.states, self.rules)
 
     def log_rows(self, run_id: str) -> DataFrame:
@@ -373,6 +387,7 @@ def evaluate(
     parents: str = SAME_BATCH,
     isolated: bool = False,
     known_violations: DataFrame | None = None,
+    replace_users: bool = False,
 ) -> Evaluation:
     """Decide the deliveries in ``batches`` (batch_id, pos) against ``store``.
 
@@ -382,7 +397,7 @@ def evaluate(
     violations table) fail their deliveries beside what is found here.
     """
     if parents == STORED_PARENTS and store is not None and not isolated:
-        return _evaluate_stored_parents(delivered, store, batches, known_violations)
+        return _evaluate_stored_parents(delivered, store, batches, known_violations, replace_users)
     v = Validation(_restrict(delivered, batches))
     c = candidates(v, arrival_positions(delivered.deliveries), store, parents)
     return evaluate_candidates(v, c, store, batches, isolated, known_violations)
@@ -413,31 +428,42 @@ def evaluate_candidates(
 
 
 def _evaluate_stored_parents(
-    delivered: Delivered, store: Store, batches: DataFrame, known_violations: DataFrame | None = None
+    delivered: Delivered,
+    store: Store,
+    batches: DataFrame,
+    known_violations: DataFrame | None = None,
+    replace_users: bool = False,
 ) -> Evaluation:
     """``evaluate`` when orders may name parents stored by earlier deliveries."""
+    positions = arrival_positions(delivered.deliveries)
     v = Validation(_restrict(delivered, batches))
     users = v.users_valid.select("batch_id", "id", "name", "email").persist()
     products = v.products_valid.select(
         "batch_id", "id", "name", "price", price_to_decimal("price").alias("price_decimal")
     ).persist()
-    flags = stored_parent_flags(v.orders_tagged, arrival_positions(delivered.deliveries), store)
+    flags = stored_parent_flags(v.orders_tagged, positions, store)
     cond = split_orders(users, products, batches, flags)
     fixed_orders = cond.fixed_orders.persist()
     cond.orders.persist()
     fixed_holds = key_counts(users, products, fixed_orders, ["batch_id"]).join(batches, "batch_id").persist()
-    stored = relevant_stored_keys(store, fixed_holds)
+    # A user who may be replaced only clashes within a delivery, and by the email.
+    across = fixed_holds.filter(F.col("table_name") != "users") if replace_users else fixed_holds
+    emails = None
+    if replace_users:
+        rows = users.select("batch_id", "id", "email").join(batches, "batch_id")
+        emails = _materialise(contested(rows, current_users(store.table("users"), positions)), cut=True)
+    stored = relevant_stored_keys(store, across)
     rules = all_violations(users, products, known_violations).persist()
     first = _materialise(initial_states(batches, fixed_holds, stored, rules), cut=False)
     stored_ids = store.table("orders").select("id").join(cond.orders.select("id"), "id", "left_semi")
     states, valid_conditional = settle_with_parents(
-        fixed_holds.select(*KEY, "batch_id", "pos"), first, cond, stored_ids, _materialise
+        across.select(*KEY, "batch_id", "pos"), first, cond, stored_ids, _materialise, emails
     )
     orders = fixed_orders.unionByName(valid_conditional).persist()
     c = Candidates(users, products, orders)
     holds = key_counts(users, products, orders, ["batch_id"]).join(batches, "batch_id").persist()
-    stored = relevant_stored_keys(store, holds)
-    return Evaluation(v, c, holds, stored, rules, states, (fixed_orders, cond.orders, fixed_holds, rules, first))
+    stored = relevant_stored_keys(store, holds.filter(F.col("table_name") != "users") if replace_users else holds)
+    return Evaluation(v, c, holds, stored, rules, states, (fixed_orders, cond.orders, fixed_holds, rules, first), emails)
 
 
 def stored_form(e: Evaluation) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -462,13 +488,14 @@ def load_once(
     isolated: bool = False,
     before_commit: Callable[[Evaluation, str], None] | None = None,
     known_violations: DataFrame | None = None,
+    replace_users: bool = False,
 ) -> None:
     """Decide, write and commit the deliveries in ``batches`` (batch_id, pos).
 
     ``before_commit`` may write side outputs of the same attempt (keyed by
     batch_id and run_id); they become visible with the commit.
     """
-    e = evaluate(delivered, None if isolated else store, batches, parents, isolated, known_violations)
+    e = evaluate(delivered, None if isolated else store, batches, parents, isolated, known_violations, replace_users)
     try:
         users, products, orders = stored_form(e)
         store.write("users", users, run_id)
@@ -491,6 +518,7 @@ def load_deliveries(
     isolated: bool = False,
     before_commit: Callable[[Evaluation, str], None] | None = None,
     known_violations: DataFrame | None = None,
+    replace_users: bool = False,
 ) -> DataFrame:
     """Load every delivery not yet in the log; return one status row per delivery.
 
@@ -502,7 +530,14 @@ def load_deliveries(
     (the deliveries' keys must then not overlap for the stored tables to
     stay consistent, as with one delivery per root). ``known_violations`` fail
     their deliveries beside what the checks find.
+
+    With ``replace_users`` (and stored parents) a delivery may bring a user again,
+    whose name and email then replace the ones before. Emails must be unique among
+    the users as they stand afterwards. The users table keeps the rows of all loaded
+    deliveries; ``current_users`` gives the latest of each.
     """
+    if replace_users and parents != STORED_PARENTS:
+        raise ValueError("users can only be replaced where orders may name stored ones")
     store = Store(spark, root)
     store.create_log()
     run_id = run_id or uuid.uuid4().hex
@@ -510,7 +545,7 @@ def load_deliveries(
     pending = positions.join(store.log().select("batch_id"), "batch_id", "left_anti").persist()
     try:
         if pending.count() > 0:
-            load_once(spark, delivered, store, pending, parents, run_id, isolated, before_commit, known_violations)
+            load_once(spark, delivered, store, pending, parents, run_id, isolated, before_commit, known_violations, replace_users)
     finally:
         pending.unpersist()
     return load_statuses(store, delivered.deliveries)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions import plain_key
+from batchgate.operators.addresses import email_states
 
 log = logging.getLogger(__name__)
 
@@ -102,12 +103,14 @@ def settle_with_parents(
     cond: Conditional,
     stored_order_ids: DataFrame,
     materialise,
+    emails: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Decide undecided deliveries when orders may depend on earlier deliveries' parents.
 
     ``holds``: (table_name, constraint_name, row_key, batch_id, pos) of fixed
     rows; ``states``: (batch_id, pos, state) with 'U' or 'F';
-    ``stored_order_ids``: distinct ids of orders stored before this run.
+    ``stored_order_ids``: distinct ids of orders stored before this run;
+    ``emails``: the contested users, where deliveries may replace users.
     Returns the final states and the conditional order rows that are valid.
     """
     live_ids = states.filter(F.col("state") != "F").select("batch_id")
@@ -139,7 +142,10 @@ def settle_with_parents(
     shared = every.groupBy(*KEY).agg(F.count_distinct("batch_id").alias("nb")).filter("nb >= 2").select(*KEY)
     kx = materialise(every.join(shared, KEY, "left_semi"), True)
 
-    involved = kx.select("batch_id").unionByName(co_rows.select("batch_id")).distinct().withColumn("involved", F.lit(True))
+    involved = kx.select("batch_id").unionByName(co_rows.select("batch_id"))
+    if emails is not None:
+        involved = involved.unionByName(emails.select("batch_id"))
+    involved = involved.distinct().withColumn("involved", F.lit(True))
     st = materialise(
         states.join(involved, "batch_id", "left").select(
             "batch_id", "pos",
@@ -176,16 +182,20 @@ def settle_with_parents(
         own_orders = valid_ids.filter(
             F.col("id_stored") | (F.col("n_valid") + F.col("n_fixed_same") >= 2)
         ).select("batch_id").distinct().withColumn("bad_order", F.lit(True))
+        if emails is None:
+            known = st.withColumns({"email_taken": F.lit(False), "email_open": F.lit(False)})
+        else:
+            known = st.join(email_states(emails, st), "batch_id", "left").fillna(False, ["email_taken", "email_open"])
         previous = st
         st = materialise(
-            st.join(by_key, "batch_id", "left")
+            known.join(by_key, "batch_id", "left")
             .join(own_orders, "batch_id", "left")
             .join(open_batches.withColumn("open", F.lit(True)), "batch_id", "left")
             .select(
                 "batch_id", "pos",
                 F.when(F.col("state") != "U", F.col("state"))
-                .when((F.col("blocked") == 1) | F.col("bad_order").isNotNull(), "F")
-                .when((F.coalesce(F.col("clear"), F.lit(1)) == 1) & F.col("open").isNull(), "L")
+                .when((F.col("blocked") == 1) | F.col("bad_order").isNotNull() | F.col("email_taken"), "F")
+                .when((F.coalesce(F.col("clear"), F.lit(1)) == 1) & F.col("open").isNull() & ~F.col("email_open"), "L")
                 .otherwise("U")
                 .alias("state"),
             ),

@@ -199,3 +199,20 @@ def batch_summary(deliveries: DataFrame, inputs: DataFrame, checks: DataFrame, s
             .alias("n_stored"),
         )
     )
+
+
+def lifetime_spend(users: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Spend of each current user over all deliveries: n_deliveries with an order, order_count and total_spent.
+
+    Orders are first added up per user and delivery, which keeps a wholesale buyer's orders out of one task.
+    """
+    by_delivery = (
+        line_totals(orders, products).groupBy(F.col("user_id").alias("id"), "batch_id")
+        .agg(F.count("*").alias("n"), F.sum("line_total").alias("spent"))
+    )
+    spend = by_delivery.groupBy("id").agg(F.count("*").alias("n_deliveries"), F.sum("n").alias("order_count"), F.sum("spent").alias("total_spent"))
+    return users.select("id", "name", "email").join(spend, "id", "left").select(
+        "id", "name", "email",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_deliveries", "order_count")],
+        F.coalesce("total_spent", F.lit(0)).cast("decimal(33,2)").alias("total_spent"),
+    )
