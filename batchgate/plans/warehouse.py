@@ -3,9 +3,9 @@
 Jobs write under the folder named by the session's ``spark.checkpoint.dir``,
 which on a cluster is a shared, durable folder; nothing is written to a
 machine-local temporary folder. Loads are idempotent (deliveries in the load
-log are skipped), so jobs of one application that report on the same input
-share one loaded store: the first job loads, the others find every delivery
-decided and only read.
+log are skipped), so jobs that report on the same input share one loaded store,
+those of later applications too: the first job loads, the others find every
+delivery decided and only read.
 """
 
 from __future__ import annotations
@@ -21,18 +21,17 @@ from batchgate.sources.delivered import Delivered, read_delivered
 from batchgate.tables import FILES
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under spark.checkpoint.dir for this application."""
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder under spark.checkpoint.dir that later applications find again."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for batchgate's tables")
-    app = spark.sparkContext.applicationId
-    return "/".join([base.rstrip("/"), "batchgate", app, *parts])
+    return "/".join([base.rstrip("/"), "batchgate", *parts])
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run."""
-    return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+    return shared_dir(spark, spark.sparkContext.applicationId, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def input_fingerprint(spark: SparkSession, folder: str) -> str:
@@ -51,6 +50,6 @@ def input_fingerprint(spark: SparkSession, folder: str) -> str:
 def loaded_store(spark: SparkSession, folder: str, parents: str = SAME_BATCH) -> tuple[Store, Delivered]:
     """The store holding every delivery of ``folder`` loaded in arrival order."""
     delivered = read_delivered(spark, folder)
-    root = work_dir(spark, f"store-{parents}-{input_fingerprint(spark, folder)}")
+    root = shared_dir(spark, f"store-{parents}-{input_fingerprint(spark, folder)}")
     load_deliveries(spark, delivered, root, parents=parents)
     return Store(spark, root), delivered

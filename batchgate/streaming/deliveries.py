@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.operators import reports
+from batchgate.operators.audits import late_deliveries
 from batchgate.operators.counts import validation_counts
 from batchgate.operators.load import SAME_BATCH, Evaluation, load_deliveries, stored_form
 from batchgate.operators.store import Store, committed_rows, write_attempt
@@ -136,6 +137,17 @@ def spend_of_loaded(e: Evaluation) -> DataFrame:
     return reports.users_extended(users, orders, products).join(users.select("id", "batch_id"), "id")
 
 
+def start_late_deliveries(spark: SparkSession, manifests: str, out: str, checkpoint: str, hours: int = 24) -> StreamingQuery:
+    """Append each delivery that arrives more than ``hours`` after it was sent to a parquet table, once.
+
+    Being late is a matter of the delivery alone, so there is no watermark that could drop one.
+    The table's own log of finished micro-batches keeps a restart from writing any again.
+    """
+    late = late_deliveries(manifest_stream(spark, manifests, None), hours).where("kind = 'late'").drop("kind")
+    stream = late.writeStream.queryName("batchgate_late_deliveries").option("checkpointLocation", checkpoint)
+    return stream.format("parquet").option("path", out).start()
+
+
 def start_lines_by_sent_hour(
     spark: SparkSession,
     manifests: str,
