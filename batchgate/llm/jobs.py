@@ -31,7 +31,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word and repetition counts of each document, and whether base rules and its language's perplexity band keep it."""
-    return perplexity_quality(_table(spark, folder, "documents"))
+    found = perplexity_quality(_table(spark, folder, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, *[c for c in found.columns if c not in first])
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
