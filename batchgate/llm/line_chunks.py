@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from batchgate.llm.bitmaps import bitmap, contains, fetched, slot_of
 from batchgate.llm.spans import with_spans
 from batchgate.llm.storage import stored
-from batchgate.llm.text_arrays import Block, blocks, hash_ranges
+from batchgate.llm.text_arrays import IS_SPACE, Block, blocks, hash_ranges
 
 DIGEST_BYTES = 16
 
 
 def _chunks(block: Block) -> tuple[np.ndarray, ...]:
-    """Text, first byte, end and hash of every two neighbouring lines."""
+    """Text, first byte, end and hash of every two neighbouring lines, unless both are blank."""
     after = np.flatnonzero(block.data == 0x0A) + 1
     filled = np.diff(block.offsets) > 0
     starts = np.unique(np.concatenate([block.offsets[:-1][filled], after[after < len(block.data)]]))
@@ -33,6 +33,9 @@ def _chunks(block: Block) -> tuple[np.ndarray, ...]:
     begin = np.flatnonzero(text[1:] == text[:-1])
     # A last line has no line feed but is the same line.
     stop = ends[begin + 1] - (block.data[ends[begin + 1] - 1] == 0x0A)
+    filled = np.append(0, np.cumsum(~IS_SPACE[block.data]))
+    solid = filled[stop] > filled[starts[begin]]
+    begin, stop = begin[solid], stop[solid]
     return text[begin], starts[begin], stop, hash_ranges(block.data, starts[begin], stop)
 
 
@@ -40,9 +43,9 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_lines, n_removed (lines) and text, without repeated runs of lines.
 
     A line goes if it and a neighbour stand together in a document of a smaller doc_id, or
-    further up in the same one. Null texts count as empty, which have no lines. Rows that repeat
-    a doc_id count as one document and lose the same lines. An empty table gives an empty result;
-    other columns are ignored.
+    further up in the same one. Blank lines that only repeat beside blank ones stay. Null texts
+    count as empty, which have no lines. Rows that repeat a doc_id count as one document and lose
+    the same lines. An empty table gives an empty result; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
