@@ -117,7 +117,7 @@ def candidates(v: Validation, positions: DataFrame, store: Store | None, parents
     return Candidates(users, products, orders)
 
 
-def _key_rows(df: DataFrame, table: str, keys: list[tuple[str, Column]], by: list[str]) -> DataFrame:
+def key_rows(df: DataFrame, table: str, keys: list[tuple[str, Column]], by: list[str]) -> DataFrame:
     """One row per unique key a row carries: (by..., table_name, constraint_name, row_key)."""
     structs = [
         F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("constraint_name"), k.alias("row_key"))
@@ -133,9 +133,9 @@ def key_counts(users: DataFrame, products: DataFrame, orders: DataFrame, by: lis
     counted by a single grouped aggregate: one shuffle, combined map-side.
     """
     rows = (
-        _key_rows(users, "users", [("primary_key", plain_key("id")), ("email_unique", F.col("email"))], by)
-        .unionByName(_key_rows(products, "products", [("primary_key", plain_key("id"))], by))
-        .unionByName(_key_rows(orders, "orders", [("primary_key", plain_key("id"))], by))
+        key_rows(users, "users", [("primary_key", plain_key("id")), ("email_unique", F.col("email"))], by)
+        .unionByName(key_rows(products, "products", [("primary_key", plain_key("id"))], by))
+        .unionByName(key_rows(orders, "orders", [("primary_key", plain_key("id"))], by))
     )
     return rows.groupBy(*by, *KEY).agg(F.count(F.lit(1)).alias("n"))
 

@@ -135,6 +135,27 @@ def daily_revenue(orders: DataFrame, products: DataFrame, deliveries: DataFrame)
     )
 
 
+def returning_buyers(users: DataFrame, orders: DataFrame, products: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How many users of each starting month ordered in each month, and for how much.
+
+    A user starts in the month (UTC) in which the delivery that brought them arrived: the cohort.
+    One row per cohort and month with orders: cohort, month, n_users (all users of the cohort),
+    n_buyers, n_orders and revenue.
+    """
+    months = deliveries.select("batch_id", F.trunc(utc_day("received_at"), "month").alias("month"))
+    cohorts = users.join(months, "batch_id").select(F.col("id").alias("user_id"), F.col("month").alias("cohort"))
+    # One row per buyer and month meets the users, however many orders a wholesale buyer has.
+    bought = (
+        line_totals(orders, products).join(months, "batch_id").groupBy("user_id", "month")
+        .agg(F.count("*").alias("n_orders"), F.sum("line_total").alias("revenue"))
+    )
+    sums = bought.join(cohorts, "user_id").groupBy("cohort", "month").agg(
+        F.count("*").alias("n_buyers"), F.sum("n_orders").alias("n_orders"), F.sum("revenue").cast(MONEY_SUM).alias("revenue")
+    )
+    sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("n_users"))
+    return sums.join(sizes, "cohort").select("cohort", "month", "n_users", "n_buyers", "n_orders", "revenue")
+
+
 def users_without_orders(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Stored users that no stored order names."""
     buyers = orders.select(F.col("user_id").alias("id")).distinct()

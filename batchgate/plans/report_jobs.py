@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.operators import approx, baskets, reports
 from batchgate.operators.counts import input_counts, validation_counts
-from batchgate.operators.load import load_statuses
+from batchgate.operators.load import STORED_PARENTS, load_statuses
 from batchgate.operators.store import Store
 from batchgate.operators.validate import Validation
 from batchgate.plans.warehouse import loaded_store
@@ -103,3 +103,9 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """For each stored product, the five others that most of its buyers also bought."""
     store, _ = loaded_store(spark, folder)
     return baskets.bought_together(store.table("orders"))
+
+
+def returning_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers, orders and revenue per month, by the month in which their users were first delivered."""
+    store, delivered = loaded_store(spark, folder, STORED_PARENTS)
+    return reports.returning_buyers(store.table("users"), store.table("orders"), store.table("products"), delivered.deliveries)

@@ -111,3 +111,19 @@ def test_load_run_judges_each_delivery_alone(spark, folder):
             want.append((b, table, sum(r["batch_id"] == b for r in comp), n_valid,
                          sum(r["batch_id"] == b for r in inval), s[1 + i]))
     assert_same_bag(load_jobs.load_run(spark, folder).collect(), want)
+
+
+def test_returning_buyers(spark, folder):
+    _, su, sp, so, _ = run_model(folder, known_parents=True)
+    months = {d["batch_id"]: pd.Timestamp(d["received_at"]).tz_convert("UTC").date().replace(day=1) for d in records(folder, "deliveries")}
+    started, found = defaultdict(set), defaultdict(list)
+    for u in su.values():
+        started[months[u["batch_id"]]].add(u["id"])
+    for o in so.values():
+        found[months[su[o["user_id"]]["batch_id"]], months[o["batch_id"]]].append(o)
+    want = [
+        (c, m, len(started[c]), len({o["user_id"] for o in os}), len(os), sum(o["quantity"] * sp[o["product_id"]]["price"] for o in os))
+        for (c, m), os in found.items()
+    ]
+    assert any(c != m for c, m, *_ in want)
+    assert_same_bag(report_jobs.returning_buyers(spark, folder).collect(), want)
