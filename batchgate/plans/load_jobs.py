@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -183,6 +184,7 @@ def run_loader(
     batch_id: int | None = None,
     create_tables: bool = True,
     views_script: str | None = None,
+    csv_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One loader run on one delivery's three files.
 
@@ -192,7 +194,7 @@ def run_loader(
     first when ``create_tables`` is set (a load creates them regardless);
     with ``views_script`` the reporting views are published afterwards. Every
     run is a delivery of its own; give a ``batch_id`` to make a repeated run of
-    the same delivery load nothing twice.
+    the same delivery load nothing twice. ``csv_options`` go to Spark's CSV reader.
     Returns (table_name, n_complete, n_valid, n_invalid, n_loaded).
     """
     if batch_id is None:
@@ -203,7 +205,7 @@ def run_loader(
     deliveries = _delivery_now(spark, batch_id, *[PurePosixPath(p).name for p in (users_path, products_path, orders_path)])
     rows = {}
     for spec, path in zip(FILES, (users_path, products_path, orders_path)):
-        cells = read_text_cells(spark, path, spec).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        cells = read_text_cells(spark, path, spec, csv_options).withColumn("batch_id", F.lit(batch_id).cast("long"))
         rows[spec.rows] = cells.drop("file_name").withColumn("line_no", F.lit(None).cast("int"))
     delivered = Delivered(deliveries=deliveries, **rows)
     statuses = load_deliveries(spark, delivered, root)
@@ -226,14 +228,16 @@ def run_loader(
     )
 
 
-def load_landing_folder(spark: SparkSession, landing: str, deliveries: DataFrame, root: str) -> DataFrame:
+def load_landing_folder(
+    spark: SparkSession, landing: str, deliveries: DataFrame, root: str, csv_options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Load delivered CSV files found in a landing folder.
 
     Exactly the files that a delivery lists are read, whatever their names; a
     null file name means that the delivery has no such file. A delivery stays
     pending, without a row in the log, until all its files have landed.
     Deliveries already in the store's log are skipped, so a file is loaded once
-    however often the job runs.
+    however often the job runs. ``csv_options`` go to Spark's CSV reader.
     """
     folder = landing.rstrip("/")
     columns = ("users_file", "products_file", "orders_file")
@@ -249,7 +253,7 @@ def load_landing_folder(spark: SparkSession, landing: str, deliveries: DataFrame
     for spec, column in zip(FILES, columns):
         paths = sorted({f"{folder}/{r[column]}" for r in names if r[column] is not None})
         if paths:
-            cells = read_text_cells(spark, paths, spec)
+            cells = read_text_cells(spark, paths, spec, csv_options)
         else:
             cells = spark.createDataFrame([], ", ".join(f"{c} string" for c in (*spec.cells, "file_name")))
         rows[spec.rows] = attach_batches(cells, complete, column).withColumn("line_no", F.lit(None).cast("int"))
