@@ -107,7 +107,7 @@ class PassageAutomaton:
                 length = self.length[state]
             if word in self.next[state]:
                 state, length = self.next[state][word], length + 1
-            while self.length[self.link[state]] >= window:
+            while state and self.length[self.link[state]] >= window:
                 state = self.link[state]
                 length = self.length[state]
             if i >= window - 1:
