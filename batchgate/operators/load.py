@@ -48,9 +48,6 @@ from batchgate.tables import VIOLATION_SCHEMA
 log = logging.getLogger(__name__)
 
 KEY = ["table_name", "constraint_name", "row_key"]
-# The state table appears several times in each round's plan, so it is
-# checkpointed every round: otherwise the plan would double with each round.
-CHECKPOINT_EVERY = 1
 SAME_BATCH = "same_batch"
 STORED_PARENTS = "stored"
 
@@ -73,13 +70,8 @@ class Candidates:
     products: DataFrame  # batch_id, id, name, price (double), price_decimal
     orders: DataFrame  # batch_id, id, user_id, product_id, quantity
 
-    def persist(self) -> None:
-        for df in (self.users, self.products, self.orders):
-            df.persist()
-
-    def unpersist(self) -> None:
-        for df in (self.users, self.products, self.orders):
-            df.unpersist()
+    def materialised(self) -> Candidates:
+        return Candidates(*[_materialise(df) for df in (self.users, self.products, self.orders)])
 
 
 def stored_parent_flags(orders: DataFrame, positions: DataFrame, store: Store) -> DataFrame:
@@ -199,19 +191,18 @@ def all_violations(users: DataFrame, products: DataFrame, known: DataFrame | Non
     return found if known is None else found.unionByName(known)
 
 
-def _materialise(df: DataFrame, cut: bool) -> DataFrame:
-    """Persist a small table, or checkpoint it to cut lineage.
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint a table that several others build on.
 
-    The table is persisted before checkpointing, so the checkpoint writes the
-    cached rows instead of computing the plan a second time.
+    Cached tables would do for the rows, but they print each other's plans, and Spark keeps
+    the text of every query's plan. The table is cached while it is written, so that its plan
+    runs once and its size is known to the joins that follow.
     """
-    out = df.persist()
-    out.count()
-    if not cut:
-        return out
-    cut_off = out.checkpoint(eager=True)
-    out.unpersist()
-    return cut_off
+    cached = df.persist()
+    cached.count()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def settle(holds: DataFrame, states: DataFrame) -> DataFrame:
@@ -224,7 +215,7 @@ def settle(holds: DataFrame, states: DataFrame) -> DataFrame:
     """
     live = holds.join(states.filter(F.col("state") != "F").select("batch_id"), "batch_id", "left_semi")
     shared = live.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_batches")).filter("n_batches >= 2").select(*KEY)
-    kx = _materialise(live.join(shared, KEY, "left_semi").select(*KEY, "batch_id", "pos"), cut=True)
+    kx = _materialise(live.join(shared, KEY, "left_semi").select(*KEY, "batch_id", "pos"))
     involved = kx.select("batch_id").distinct().withColumn("involved", F.lit(True))
     st = _materialise(
         states.join(involved, "batch_id", "left").select(
@@ -232,7 +223,6 @@ def settle(holds: DataFrame, states: DataFrame) -> DataFrame:
             "pos",
             F.when((F.col("state") == "U") & F.col("involved").isNull(), "L").otherwise(F.col("state")).alias("state"),
         ),
-        cut=True,
     )
     rounds = 0
     while st.filter(F.col("state") == "U").limit(1).count() > 0:
@@ -251,7 +241,6 @@ def settle(holds: DataFrame, states: DataFrame) -> DataFrame:
                 F.min((F.col("min_u") == F.col("pos")).cast("int")).alias("clear"),
             )
         )
-        previous = st
         st = _materialise(
             st.join(per_batch, "batch_id", "left").select(
                 "batch_id",
@@ -262,9 +251,7 @@ def settle(holds: DataFrame, states: DataFrame) -> DataFrame:
                 .otherwise("U")
                 .alias("state"),
             ),
-            cut=rounds % CHECKPOINT_EVERY == 0,
         )
-        previous.unpersist()
     log.info("deliveries settled in %d rounds", rounds)
     return st
 
@@ -319,7 +306,6 @@ class Evaluation:
     stored: DataFrame
     rules: DataFrame
     states: DataFrame  # batch_id, pos, state ('L' or 'F')
-    extra: tuple[DataFrame, ...] = ()
     replaced_emails: DataFrame | None = None  # contested users, where deliveries may replace users
 
     def violations(self) -> DataFrame:
@@ -355,12 +341,6 @@ class Evaluation:
             )
         )
 
-    def release(self) -> None:
-        self.holds.unpersist()
-        self.candidates.unpersist()
-        for df in self.extra:
-            df.unpersist()
-
 
 def initial_states(batches: DataFrame, holds: DataFrame, stored: DataFrame, rules: DataFrame) -> DataFrame:
     """(batch_id, pos, state): 'F' for deliveries that fail on their own, else 'U'.
@@ -412,19 +392,19 @@ def evaluate_candidates(
     known_violations: DataFrame | None = None,
 ) -> Evaluation:
     """Decide deliveries whose valid rows are ``c``; ``evaluate`` says how."""
-    c.persist()
-    holds = key_counts(c.users, c.products, c.orders, ["batch_id"]).join(batches, "batch_id").persist()
+    c = c.materialised()
+    holds = _materialise(key_counts(c.users, c.products, c.orders, ["batch_id"]).join(batches, "batch_id"))
     if store is None:
         stored = holds.sparkSession.createDataFrame([], "table_name string, constraint_name string, row_key string, n_stored long")
     else:
         stored = relevant_stored_keys(store, holds)
-    rules = all_violations(c.users, c.products, known_violations).persist()
-    first = _materialise(initial_states(batches, holds, stored, rules), cut=False)
+    rules = _materialise(all_violations(c.users, c.products, known_violations))
+    first = _materialise(initial_states(batches, holds, stored, rules))
     if isolated:
         states = first.select("batch_id", "pos", F.when(F.col("state") == "U", "L").otherwise("F").alias("state"))
     else:
         states = settle(holds.select(*KEY, "batch_id", "pos"), first)
-    return Evaluation(v, c, holds, stored, rules, states, (rules, first))
+    return Evaluation(v, c, holds, stored, rules, states)
 
 
 def _evaluate_stored_parents(
@@ -437,33 +417,34 @@ def _evaluate_stored_parents(
     """``evaluate`` when orders may name parents stored by earlier deliveries."""
     positions = arrival_positions(delivered.deliveries)
     v = Validation(_restrict(delivered, batches))
-    users = v.users_valid.select("batch_id", "id", "name", "email").persist()
+    users = _materialise(v.users_valid.select("batch_id", "id", "name", "email"))
     products = v.products_valid.select(
         "batch_id", "id", "name", "price", price_to_decimal("price").alias("price_decimal")
-    ).persist()
+    )
+    products = _materialise(products)
     flags = stored_parent_flags(v.orders_tagged, positions, store)
     cond = split_orders(users, products, batches, flags)
-    fixed_orders = cond.fixed_orders.persist()
-    cond.orders.persist()
-    fixed_holds = key_counts(users, products, fixed_orders, ["batch_id"]).join(batches, "batch_id").persist()
+    fixed_orders = _materialise(cond.fixed_orders)
+    cond.orders = _materialise(cond.orders)
+    fixed_holds = _materialise(key_counts(users, products, fixed_orders, ["batch_id"]).join(batches, "batch_id"))
     # A user who may be replaced only clashes within a delivery, and by the email.
     across = fixed_holds.filter(F.col("table_name") != "users") if replace_users else fixed_holds
     emails = None
     if replace_users:
         rows = users.select("batch_id", "id", "email").join(batches, "batch_id")
-        emails = _materialise(contested(rows, current_users(store.table("users"), positions)), cut=True)
+        emails = _materialise(contested(rows, current_users(store.table("users"), positions)))
     stored = relevant_stored_keys(store, across)
-    rules = all_violations(users, products, known_violations).persist()
-    first = _materialise(initial_states(batches, fixed_holds, stored, rules), cut=False)
+    rules = _materialise(all_violations(users, products, known_violations))
+    first = _materialise(initial_states(batches, fixed_holds, stored, rules))
     stored_ids = store.table("orders").select("id").join(cond.orders.select("id"), "id", "left_semi")
     states, valid_conditional = settle_with_parents(
         across.select(*KEY, "batch_id", "pos"), first, cond, stored_ids, _materialise, emails
     )
-    orders = fixed_orders.unionByName(valid_conditional).persist()
+    orders = _materialise(fixed_orders.unionByName(valid_conditional))
     c = Candidates(users, products, orders)
-    holds = key_counts(users, products, orders, ["batch_id"]).join(batches, "batch_id").persist()
+    holds = _materialise(key_counts(users, products, orders, ["batch_id"]).join(batches, "batch_id"))
     stored = relevant_stored_keys(store, holds.filter(F.col("table_name") != "users") if replace_users else holds)
-    return Evaluation(v, c, holds, stored, rules, states, (fixed_orders, cond.orders, fixed_holds, rules, first), emails)
+    return Evaluation(v, c, holds, stored, rules, states, emails)
 
 
 def stored_form(e: Evaluation) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -496,17 +477,14 @@ def load_once(
     batch_id and run_id); they become visible with the commit.
     """
     e = evaluate(delivered, None if isolated else store, batches, parents, isolated, known_violations, replace_users)
-    try:
-        users, products, orders = stored_form(e)
-        store.write("users", users, run_id)
-        store.write("products", products, run_id)
-        store.write("orders", orders, run_id)
-        store.write("violations", e.violations(), run_id)
-        if before_commit is not None:
-            before_commit(e, run_id)
-        store.commit(e.log_rows(run_id))
-    finally:
-        e.release()
+    users, products, orders = stored_form(e)
+    store.write("users", users, run_id)
+    store.write("products", products, run_id)
+    store.write("orders", orders, run_id)
+    store.write("violations", e.violations(), run_id)
+    if before_commit is not None:
+        before_commit(e, run_id)
+    store.commit(e.log_rows(run_id))
 
 
 def load_deliveries(

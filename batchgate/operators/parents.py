@@ -124,14 +124,13 @@ def settle_with_parents(
         .select("*", F.coalesce("n_fixed", F.lit(0)).alias("n_fixed_same"),
                 F.coalesce("in_stored", F.lit(False)).alias("id_stored"))
         .drop("n_fixed", "in_stored"),
-        True,
     )
     users = cond.user_holders.join(live_ids, "batch_id", "left_semi").join(
         co_rows.filter("need_user").select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
     products = cond.product_holders.join(live_ids, "batch_id", "left_semi").join(
         co_rows.filter("need_product").select(F.col("product_id").alias("id")).distinct(), "id", "left_semi")
-    user_holders = materialise(users, True)
-    product_holders = materialise(products, True)
+    user_holders = materialise(users)
+    product_holders = materialise(products)
 
     fixed = holds.join(live_ids, "batch_id", "left_semi").select(*KEY, "batch_id", "pos", F.lit(False).alias("maybe"))
     maybe = co_rows.select(
@@ -140,7 +139,7 @@ def settle_with_parents(
     ).distinct()
     every = fixed.unionByName(maybe)
     shared = every.groupBy(*KEY).agg(F.count_distinct("batch_id").alias("nb")).filter("nb >= 2").select(*KEY)
-    kx = materialise(every.join(shared, KEY, "left_semi"), True)
+    kx = materialise(every.join(shared, KEY, "left_semi"))
 
     involved = kx.select("batch_id").unionByName(co_rows.select("batch_id"))
     if emails is not None:
@@ -151,7 +150,6 @@ def settle_with_parents(
             "batch_id", "pos",
             F.when((F.col("state") == "U") & F.col("involved").isNull(), "L").otherwise(F.col("state")).alias("state"),
         ),
-        True,
     )
     rounds = 0
     while st.filter(F.col("state") == "U").limit(1).count() > 0:
@@ -186,7 +184,6 @@ def settle_with_parents(
             known = st.withColumns({"email_taken": F.lit(False), "email_open": F.lit(False)})
         else:
             known = st.join(email_states(emails, st), "batch_id", "left").fillna(False, ["email_taken", "email_open"])
-        previous = st
         st = materialise(
             known.join(by_key, "batch_id", "left")
             .join(own_orders, "batch_id", "left")
@@ -199,9 +196,7 @@ def settle_with_parents(
                 .otherwise("U")
                 .alias("state"),
             ),
-            True,
         )
-        previous.unpersist()
     log.info("deliveries with conditional orders settled in %d rounds", rounds)
     final = resolve(cond.orders.join(st.filter(F.col("state") != "F").select("batch_id"), "batch_id", "left_semi"),
                     st, user_holders, product_holders)

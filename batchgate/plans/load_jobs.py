@@ -73,14 +73,8 @@ def recheck(spark: SparkSession, delivered: Delivered, store: Store) -> DataFram
     judged at once, without writing.
     """
     batches = arrival_positions(delivered.deliveries)
-    e = evaluate(delivered, store, batches, SAME_BATCH, isolated=True)
-    try:
-        # checkpoint materialises the states before the persisted inputs are released
-        return e.states.select(
-            "batch_id", F.when(F.col("state") == "L", "loaded").otherwise("failed").alias("status")
-        ).checkpoint()
-    finally:
-        e.release()
+    states = evaluate(delivered, store, batches, SAME_BATCH, isolated=True).states
+    return states.select("batch_id", F.when(F.col("state") == "L", "loaded").otherwise("failed").alias("status"))
 
 
 def reload_same_batch(spark: SparkSession, folder: str) -> DataFrame:
