@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import model
 from batchgate.operators import store as store_module
 from batchgate.operators.load import load_deliveries, violations
-from batchgate.operators.store import Store
+from batchgate.operators.store import Store, materialise
 from batchgate.plans.load_jobs import recheck
 from batchgate.sources.delivered import read_delivered
 from compare import assert_same_bag
@@ -164,3 +164,13 @@ def test_conditional_orders_hand_made(spark, scratch):
     got = load_deliveries(spark, d, scratch, parents="stored").collect()
     assert_same_bag(got, [(b, *s) for b, s in statuses.items()])
     assert statuses[2][0] == "failed" and statuses[5] == ("loaded", 1, 0, 1)
+
+
+def test_small_tables_between_steps_take_few_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        kept = materialise(spark.range(100).groupBy("id").count())
+        assert kept.rdd.getNumPartitions() <= 8 and kept.count() == 100
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
