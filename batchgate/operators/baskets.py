@@ -29,11 +29,16 @@ def bought_together(orders: DataFrame, top: int = 5) -> DataFrame:
         masks.count()
 
         others = bought.where(~F.col("user_id").isin(most)) if most else bought
-        pairs = others.alias("a").join(others.alias("b"), "user_id").where("a.product_id != b.product_id")
-        paired = pairs.groupBy(F.col("a.product_id").alias("product_id"), F.col("b.product_id").alias("other_id")).agg(F.count("*").alias("n"))
-        for column in ("product_id", "other_id"):
+        pairs = others.alias("a").join(others.alias("b"), "user_id").where("a.product_id < b.product_id")
+        paired = pairs.groupBy(F.col("a.product_id").alias("low"), F.col("b.product_id").alias("high")).agg(F.count("*").alias("n"))
+        for column in ("low", "high"):
             paired = paired.join(masks.select(F.col("product_id").alias(column), F.col("mask").alias(f"{column}_mask")), column)
-        counted = paired.select("product_id", "other_id", (F.col("n") + F.bit_count(F.col("product_id_mask").bitwiseAND(F.col("other_id_mask")))).alias("n_buyers"))
+        n_buyers = (F.col("n") + F.bit_count(F.col("low_mask").bitwiseAND(F.col("high_mask")))).alias("n_buyers")
+        ways = [F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_id")) for a, b in (("low", "high"), ("high", "low"))]
+        counted = paired.select(F.explode(F.array(*ways)).alias("pair"), n_buyers).select("pair.*", "n_buyers")
+        # A pair that comes after so many others of its product can't be among the first, so only these move on.
+        rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("n_buyers"), "other_id"))
+        counted = counted.withColumn("rank", rank).where(F.col("rank") <= top).drop("rank")
 
         # One more than wanted, as a product isn't its own companion.
         smallest = F.slice(F.array_sort(F.collect_list("product_id")), 1, top + 1)
@@ -49,7 +54,6 @@ def bought_together(orders: DataFrame, top: int = 5) -> DataFrame:
         offered = masks.join(offers, "mask").where("product_id != other_id").select("product_id", "other_id", F.col("n_buyers").cast("long"))
 
         both = counted.unionByName(offered).groupBy("product_id", "other_id").agg(F.max("n_buyers").alias("n_buyers"))
-        rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("n_buyers"), "other_id"))
         found = both.withColumn("rank", rank).where(F.col("rank") <= top)
         return found.select("product_id", "rank", "other_id", "n_buyers").checkpoint()
     finally:
