@@ -1,0 +1,38 @@
+"""What the load log says about deliveries, and how much reading it takes."""
+
+from batchgate.operators.store import Store, together
+from batchgate.tables import LOG_SCHEMA
+
+
+def _log(spark, root, *rows):
+    store = Store(spark, root)
+    entries = [dict(batch_id=b, status=s, n_users=0, n_products=0, n_orders=0, run_id=r) for b, s, r in rows]
+    store.commit(spark.createDataFrame(entries, LOG_SCHEMA))
+    return store
+
+
+def test_withdrawn_attempts_leave_a_delivery_to_the_ones_that_still_count(spark, scratch):
+    store = _log(
+        spark, scratch,
+        (1, "loaded", "a"), (1, "added", "b"),
+        (2, "loaded", "a"), (2, "withdrawn", "a"), (2, "loaded", "c"),
+        (3, "loaded", "a"), (3, "withdrawn", "a"),
+        (4, "failed", "a"), (4, "added", "b"),
+        (5, "loaded", "b"), (5, "loaded", "a"),
+    )
+    assert {(r.batch_id, r.status, r.run_id) for r in store.log().collect()} == {
+        (1, "loaded", "a"), (2, "loaded", "c"), (4, "failed", "a"), (5, "loaded", "a")
+    }
+    assert sorted(map(tuple, store.committed().collect())) == [(1, "a"), (1, "b"), (2, "c"), (4, "b"), (5, "a")]
+    assert sorted(map(tuple, store.committed("failed").collect())) == [(4, "a")]
+    assert sorted(map(tuple, store.committed(None).collect())) == [(1, "a"), (1, "b"), (2, "c"), (4, "a"), (4, "b"), (5, "a")]
+
+
+def test_the_log_is_read_once_for_each_table(spark, scratch):
+    store = _log(spark, scratch, (1, "loaded", "a"))
+    plan = store.committed()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
+
+
+def test_steps_run_together_return_their_results_in_order(spark):
+    assert together(lambda: spark.range(3).count(), lambda: spark.range(5).count()) == [3, 5]
